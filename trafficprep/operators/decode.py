@@ -173,6 +173,27 @@ def decode(packets: DataFrame) -> DataFrame:
     return with_size(out)
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Evaluate the columns of ``df`` once per row, as they are.
+
+    Decoded fields are chains of expressions over the frame.  A later filter on them
+    would be pushed below their projection with every field expression inlined into
+    the condition, many times over; emitting the row through a one-element generator
+    keeps each field computed once and the generated code small.  Project the columns
+    a job needs before fencing, so unused fields are never computed.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+FILTER_FIELDS = ["ip_version", "l4_proto", "src_port", "dst_port", "payload_len"]
+
+
+def decoded(packets: DataFrame, *columns: str) -> DataFrame:
+    """Fenced decode of ``packets`` keeping ``columns`` (duplicates removed, order kept)."""
+    keep = list(dict.fromkeys(columns))
+    return fence(decode(packets).select(*keep))
+
+
 DECODED_COLUMNS = [
     "path",
     "pkt_idx",
@@ -198,5 +219,17 @@ def dedup(df: DataFrame) -> DataFrame:
     Rows sharing the key are exact copies of one captured frame, so any of them may
     stay.  Call this after projecting to the small columns a job needs, so the
     shuffle on (path, pkt_idx) never carries frame bytes it does not use.
+
+    The explicit hash partitioning on the key is the one shuffle the deduplication
+    needs (the aggregate reuses it).  It spreads a hot path over all partitions by
+    ``pkt_idx``, and it keeps the decode projection in its own compiled stage instead
+    of being folded into the aggregate's generated code.
     """
-    return df.dropDuplicates(KEY)
+    return df.repartition(*KEY).dropDuplicates(KEY)
+
+
+# One row per (path, pkt_idx): repeated rows are exact copies, stated in DuckDB SQL.
+PACKET_DEDUP_SQL = """
+SELECT DISTINCT path, pkt_idx, ts_us, link_type, wire_len, frame
+FROM packets
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficprep.operators.decode import TCP, UDP, decode, dedup
+from trafficprep.operators.decode import FILTER_FIELDS, TCP, UDP, dedup, decoded
 
 DNS_PORTS = (53,)
 
@@ -40,18 +40,22 @@ def relevant() -> Column:
     return is_ip() & not_dns() & not_empty_tcp()
 
 
+def _filter_view(packets: DataFrame, *extra: str) -> DataFrame:
+    return decoded(packets, "path", "pkt_idx", *FILTER_FIELDS, *extra)
+
+
 def drop_dns(packets: DataFrame) -> DataFrame:
-    return dedup(decode(packets).where(not_dns()).select("path", "pkt_idx"))
+    return dedup(_filter_view(packets).where(not_dns()).select("path", "pkt_idx"))
 
 
 def drop_empty_tcp(packets: DataFrame) -> DataFrame:
-    return dedup(decode(packets).where(not_empty_tcp()).select("path", "pkt_idx"))
+    return dedup(_filter_view(packets).where(not_empty_tcp()).select("path", "pkt_idx"))
 
 
 def keep_ip(packets: DataFrame) -> DataFrame:
-    return dedup(decode(packets).where(is_ip()).select("path", "pkt_idx", "ip_version"))
+    return dedup(_filter_view(packets).where(is_ip()).select("path", "pkt_idx", "ip_version"))
 
 
 def relevant_packets(packets: DataFrame) -> DataFrame:
     """(path, pkt_idx, size) of every distinct relevant packet, whatever its flow's size."""
-    return dedup(decode(packets).where(relevant()).select("path", "pkt_idx", "size"))
+    return dedup(_filter_view(packets, "size").where(relevant()).select("path", "pkt_idx", "size"))

@@ -118,7 +118,9 @@ def flow_features(
     totals = flow_totals(distinct).where(F.col("num_packets") >= min_packets)
     seqs = flow_sequences(distinct, seq_len)
     flows = totals.join(seqs, "path")
-    flows = require_label(with_label(flows, classes, longest=longest_label))
+    flows = require_label(
+        with_label(flows, classes, longest=longest_label), F.col("num_packets") >= min_packets
+    )
     return flows.select(
         "path",
         "sizes",
@@ -155,3 +157,20 @@ def first_n_relevant(relevant: DataFrame, n: int = SEQ_LEN) -> DataFrame:
     w = Window.partitionBy("path").orderBy("pkt_idx")
     ranked = relevant.select("path", "pkt_idx").withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= n).select("path", "pkt_idx", F.col("rank").cast("int"))
+
+
+# Packet counts and captured bytes per path over distinct packets, stated in DuckDB SQL.
+FLOW_TOTALS_SQL = """
+SELECT path, CAST(count(*) AS BIGINT) AS num_packets,
+       CAST(sum(octet_length(frame)) AS BIGINT) AS num_bytes
+FROM (SELECT DISTINCT path, pkt_idx, frame FROM packets)
+GROUP BY path
+"""
+
+# Paths with at least 10 distinct packets, stated in DuckDB SQL.
+DROP_TINY_FLOWS_SQL = """
+SELECT path, CAST(count(*) AS BIGINT) AS num_packets
+FROM (SELECT DISTINCT path, pkt_idx FROM packets)
+GROUP BY path
+HAVING count(*) >= 10
+"""

@@ -82,14 +82,38 @@ def with_label(
     return df.join(labels, "path", "left")
 
 
-def require_label(df: DataFrame, what: str = "capture path") -> DataFrame:
-    """Fail the job on a row whose ``label`` is NULL, naming its path."""
-    message = F.concat(F.lit(f"Unknown label: no class name in {what} "), F.col("path"))
-    return df.withColumn(
-        "label", F.when(F.col("label").isNull(), F.raise_error(message).cast("int")).otherwise(F.col("label"))
-    )
+def require_label(df: DataFrame, guard: Column | None = None) -> DataFrame:
+    """Fail the job on a row whose ``label`` is NULL, naming its path.
+
+    ``guard`` restates the condition that selected the row (for example a minimum
+    packet count computed by an aggregate).  It ties the check to columns that exist
+    only after that selection, so the optimizer cannot move the check below it.
+    """
+    missing = F.col("label").isNull()
+    if guard is not None:
+        missing = missing & guard
+    message = F.concat(F.lit("Unknown label: no class name in capture path "), F.col("path"))
+    return df.withColumn("label", F.when(missing, F.raise_error(message).cast("int")).otherwise(F.col("label")))
 
 
 def label_from_path(packets: DataFrame, classes: DataFrame, longest: bool = False, literal_limit: int = LITERAL_LIMIT) -> DataFrame:
     """One row per distinct path of ``packets`` with its label."""
     return with_label(packets.select("path").distinct(), classes, longest, literal_limit)
+
+
+# Last-match labels of distinct packet paths, stated in DuckDB SQL.
+LABEL_FROM_PATH_SQL = """
+WITH paths AS (SELECT DISTINCT path FROM packets)
+SELECT p.path, CAST(max(c.label_id) AS INTEGER) AS label
+FROM paths p LEFT JOIN traffic_classes c ON strpos(p.path, c.name) > 0
+GROUP BY p.path
+"""
+
+# Longest-match labels (ties to the larger id), stated in DuckDB SQL.
+LABEL_LONGEST_MATCH_SQL = """
+WITH paths AS (SELECT DISTINCT path FROM packets)
+SELECT p.path,
+       CAST(arg_max(c.label_id, length(c.name) * 1000000 + c.label_id) AS INTEGER) AS label
+FROM paths p LEFT JOIN traffic_classes c ON strpos(p.path, c.name) > 0
+GROUP BY p.path
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficprep.functions.binary import u8, u16, u24
-from trafficprep.operators.decode import TCP, decode, dedup
+from trafficprep.operators.decode import TCP, decode, dedup, fence
 
 TLS_PORTS = (443,)
 _STOP = 1 << 30
@@ -136,7 +136,8 @@ def packet_tls_flags(packets: DataFrame) -> DataFrame:
 
 def alpn_protocols(packets: DataFrame) -> DataFrame:
     """One row per hello packet: (path, pkt_idx, hello, names)."""
-    hellos = with_hello(decode(packets)).where(F.col("hello").isNotNull())
+    hellos = fence(with_hello(decode(packets)).select("path", "pkt_idx", "hello", "alpn"))
+    hellos = hellos.where(F.col("hello").isNotNull())
     return dedup(hellos.select("path", "pkt_idx", "hello", F.col("alpn").alias("names")))
 
 
