@@ -51,19 +51,14 @@ def _joined_labels(paths: DataFrame, classes: DataFrame, longest: bool) -> DataF
     if not lengths:
         return paths.select("path", F.lit(None).cast("int").alias("label"))
     p = F.col("path")
-    subs = F.flatten(
-        F.array(
-            *[
-                F.transform(
-                    F.when(F.length(p) >= n, F.sequence(F.lit(1), F.length(p) - n + 1)).otherwise(
-                        F.array().cast("array<int>")
-                    ),
-                    lambda s, n=n: F.substring(p, s, n),
-                )
-                for n in lengths
-            ]
+
+    def substrings_of_length(n: int) -> Column:
+        starts = F.when(F.length(p) >= n, F.sequence(F.lit(1), F.length(p) - n + 1)).otherwise(
+            F.array().cast("array<int>")
         )
-    )
+        return F.transform(starts, lambda s: F.substring(p, s, F.lit(n)))
+
+    subs = F.flatten(F.array(*[substrings_of_length(n) for n in lengths]))
     candidates = paths.select("path", F.explode(F.array_distinct(subs)).alias("name"))
     hits = candidates.join(names, "name")
     order = F.struct(F.length("name"), F.col("label_id")) if longest else F.col("label_id")
