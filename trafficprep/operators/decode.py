@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficprep.functions.cache import per_session
 from trafficprep.functions.binary import (
     ipv4_text,
     ipv6_compress,
@@ -41,10 +42,9 @@ def _vlan_tags(frame: Column) -> Column:
     return (F.length(run) / 8).cast("int")
 
 
-def with_link_fields(df: DataFrame) -> DataFrame:
-    """Add ``frame_len``, ``l3_offset`` and ``ip_version``."""
+@per_session
+def _link_columns():
     frame, link = F.col("frame"), F.col("link_type")
-    df = df.withColumn("_tags", F.when(link == ETHERNET, _vlan_tags(frame)))
     tags = F.col("_tags")
     eth_type = u16(frame, 12 + 4 * tags)
     sll_type = u16(frame, 14)
@@ -63,16 +63,22 @@ def with_link_fields(df: DataFrame) -> DataFrame:
         .when(link == LINUX_COOKED, F.lit(16))
         .when(link == RAW_IP, F.lit(0))
     )
-    df = df.withColumns(
-        {"frame_len": F.length(frame).cast("int"), "ip_version": ip_version.cast("int")}
+    return (
+        {"_tags": F.when(link == ETHERNET, _vlan_tags(frame))},
+        {"frame_len": F.length(frame).cast("int"), "ip_version": ip_version.cast("int")},
+        {"l3_offset": F.when(F.col("ip_version").isNotNull(), l3_offset).cast("int")},
     )
-    return df.withColumn(
-        "l3_offset", F.when(F.col("ip_version").isNotNull(), l3_offset).cast("int")
-    ).drop("_tags")
 
 
-def with_ip_fields(df: DataFrame) -> DataFrame:
-    """Add IP header length, transport protocol and offset, addresses and padding."""
+def with_link_fields(df: DataFrame) -> DataFrame:
+    """Add ``frame_len``, ``l3_offset`` and ``ip_version``."""
+    for step in _link_columns():
+        df = df.withColumns(step)
+    return df.drop("_tags")
+
+
+@per_session
+def _ip_columns():
     frame, l3, ver = F.col("frame"), F.col("l3_offset"), F.col("ip_version")
     ihl = (u8(frame, l3) % 16) * 4
     v4_frag_offset = u16(frame, l3 + 6) % 0x2000
@@ -84,52 +90,54 @@ def with_ip_fields(df: DataFrame) -> DataFrame:
     v4_end = l3 + u16(frame, l3 + 2)
     v6_end = l3 + 40 + u16(frame, l3 + 4)
     datagram_end = F.when(ver == 4, v4_end).when(ver == 6, v6_end)
-    df = df.withColumns(
-        {
-            "ip_header_len": F.when(ver == 4, ihl).when(ver == 6, F.lit(40)).cast("int"),
-            "l4_proto": F.when(ver == 4, v4_proto).when(ver == 6, v6_proto).cast("int"),
-            "l4_offset": F.when(ver == 4, l3 + ihl).when(ver == 6, v6_l4).cast("int"),
-            "padding_len": F.greatest(
-                F.coalesce(F.length(frame) - datagram_end, F.lit(0)), F.lit(0)
-            ).cast("int"),
-            "_src6": F.when(ver == 6, ipv6_groups(frame, l3 + 8)),
-            "_dst6": F.when(ver == 6, ipv6_groups(frame, l3 + 24)),
-        }
-    )
-    df = df.withColumns(
-        {"_src6_run": ipv6_zero_run(F.col("_src6")), "_dst6_run": ipv6_zero_run(F.col("_dst6"))}
-    )
-    df = df.withColumns(
-        {
-            "ip_src": F.when(ver == 4, ipv4_text(frame, l3 + 12)).when(
-                ver == 6, ipv6_compress(F.col("_src6"), F.col("_src6_run"))
-            ),
-            "ip_dst": F.when(ver == 4, ipv4_text(frame, l3 + 16)).when(
-                ver == 6, ipv6_compress(F.col("_dst6"), F.col("_dst6_run"))
-            ),
-        }
-    )
+    first = {
+        "ip_header_len": F.when(ver == 4, ihl).when(ver == 6, F.lit(40)).cast("int"),
+        "l4_proto": F.when(ver == 4, v4_proto).when(ver == 6, v6_proto).cast("int"),
+        "l4_offset": F.when(ver == 4, l3 + ihl).when(ver == 6, v6_l4).cast("int"),
+        "padding_len": F.greatest(
+            F.coalesce(F.length(frame) - datagram_end, F.lit(0)), F.lit(0)
+        ).cast("int"),
+        "_src6": F.when(ver == 6, ipv6_groups(frame, l3 + 8)),
+        "_dst6": F.when(ver == 6, ipv6_groups(frame, l3 + 24)),
+    }
+    runs = {"_src6_run": ipv6_zero_run(F.col("_src6")), "_dst6_run": ipv6_zero_run(F.col("_dst6"))}
+    text = {
+        "ip_src": F.when(ver == 4, ipv4_text(frame, l3 + 12)).when(
+            ver == 6, ipv6_compress(F.col("_src6"), F.col("_src6_run"))
+        ),
+        "ip_dst": F.when(ver == 4, ipv4_text(frame, l3 + 16)).when(
+            ver == 6, ipv6_compress(F.col("_dst6"), F.col("_dst6_run"))
+        ),
+    }
+    return first, runs, text
+
+
+def with_ip_fields(df: DataFrame) -> DataFrame:
+    """Add IP header length, transport protocol and offset, addresses and padding."""
+    for step in _ip_columns():
+        df = df.withColumns(step)
     return df.drop("_src6", "_dst6", "_src6_run", "_dst6_run")
 
 
-def with_transport_fields(df: DataFrame) -> DataFrame:
-    """Add ports, transport header length, payload offset and payload length."""
+@per_session
+def _transport_columns():
     frame, l4, proto = F.col("frame"), F.col("l4_offset"), F.col("l4_proto")
     is_tcp_udp = proto.isin(TCP, UDP)
     tcp_header = F.shiftright(u8(frame, l4 + 12), 4) * 4
     header_len = F.when(proto == TCP, tcp_header).when(proto == UDP, F.lit(8))
     payload_offset = l4 + header_len
     header_complete = F.length(frame) >= payload_offset
-    return df.withColumns(
-        {
-            "src_port": F.when(is_tcp_udp, u16(frame, l4)),
-            "dst_port": F.when(is_tcp_udp, u16(frame, l4 + 2)),
-            "payload_offset": F.when(header_complete, payload_offset).cast("int"),
-            "payload_len": F.when(header_complete, F.length(frame) - payload_offset).cast(
-                "int"
-            ),
-        }
-    )
+    return {
+        "src_port": F.when(is_tcp_udp, u16(frame, l4)),
+        "dst_port": F.when(is_tcp_udp, u16(frame, l4 + 2)),
+        "payload_offset": F.when(header_complete, payload_offset).cast("int"),
+        "payload_len": F.when(header_complete, F.length(frame) - payload_offset).cast("int"),
+    }
+
+
+def with_transport_fields(df: DataFrame) -> DataFrame:
+    """Add ports, transport header length, payload offset and payload length."""
+    return df.withColumns(_transport_columns())
 
 
 def outer_header_len(link: Column, ip_version: Column, ip_header_len: Column) -> Column:
@@ -150,8 +158,8 @@ def with_size(df: DataFrame) -> DataFrame:
     )
 
 
-def with_endpoints(df: DataFrame) -> DataFrame:
-    """``src``, ``dst``: MAC addresses on Ethernet, else IP addresses; ``:port`` for TCP/UDP."""
+@per_session
+def _endpoint_columns():
     frame, link = F.col("frame"), F.col("link_type")
     has_ports = F.col("src_port").isNotNull() & F.col("dst_port").isNotNull()
     src_addr = F.when(link == ETHERNET, mac_text(frame, 6)).otherwise(F.col("ip_src"))
@@ -160,9 +168,12 @@ def with_endpoints(df: DataFrame) -> DataFrame:
     def with_port(addr: Column, port: Column) -> Column:
         return F.when(has_ports, F.concat(addr, F.lit(":"), port.cast("string"))).otherwise(addr)
 
-    return df.withColumns(
-        {"src": with_port(src_addr, F.col("src_port")), "dst": with_port(dst_addr, F.col("dst_port"))}
-    )
+    return {"src": with_port(src_addr, F.col("src_port")), "dst": with_port(dst_addr, F.col("dst_port"))}
+
+
+def with_endpoints(df: DataFrame) -> DataFrame:
+    """``src``, ``dst``: MAC addresses on Ethernet, else IP addresses; ``:port`` for TCP/UDP."""
+    return df.withColumns(_endpoint_columns())
 
 
 def decode(packets: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficprep.functions.arrays import fixed_length_array
-from trafficprep.operators.decode import decode, dedup, with_endpoints
+from trafficprep.functions.cache import per_session
+from trafficprep.operators.decode import decode, dedup, fence, with_endpoints
 from trafficprep.operators.labels import require_label, with_label
 from trafficprep.operators.tls import with_tls_flags
 
@@ -49,7 +50,13 @@ def packet_features(packets: DataFrame) -> DataFrame:
 
 
 def distinct_features(packets: DataFrame) -> DataFrame:
-    return dedup(packet_features(packets))
+    """Per-packet features, one row per (path, pkt_idx).
+
+    The fence after the deduplication keeps every branch of a job (totals, first
+    packets) on the same columns below it, so they share one scan, one decode and
+    one deduplicating shuffle instead of each pruning its own copy.
+    """
+    return fence(dedup(packet_features(packets)))
 
 
 def flow_totals(distinct: DataFrame) -> DataFrame:
@@ -91,16 +98,16 @@ def _gaps(head: Column, n: int) -> Column:
     return fixed_length_array(gaps, n, 0.0)
 
 
+@per_session
+def _sequence_columns(n: int) -> list[Column]:
+    h = F.col("head")
+    return [_sizes(h, n).alias("sizes"), _directions(h, n).alias("directions"), _gaps(h, n).alias("gaps")]
+
+
 def flow_sequences(distinct: DataFrame, n: int = SEQ_LEN) -> DataFrame:
     """(path, sizes, directions, gaps): arrays of exactly ``n`` from the first n+1 packets."""
     heads = first_packets(distinct, n + 1, ["size", "src", "dst", "ts_us"])
-    h = F.col("head")
-    return heads.select(
-        "path",
-        _sizes(h, n).alias("sizes"),
-        _directions(h, n).alias("directions"),
-        _gaps(h, n).alias("gaps"),
-    )
+    return heads.select("path", *_sequence_columns(n))
 
 
 def flow_features(

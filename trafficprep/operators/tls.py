@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficprep.functions.binary import u8, u16, u24
+from trafficprep.functions.cache import per_session
 from trafficprep.operators.decode import TCP, decode, dedup, fence
 
 TLS_PORTS = (443,)
@@ -31,17 +32,19 @@ def _seq(n: Column) -> Column:
     return F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
 
-def with_hello(df: DataFrame) -> DataFrame:
-    """Add ``has_tls``, ``hello`` ('server', 'client' or NULL) and ``alpn`` (names or NULL)."""
+@per_session
+def _hello_steps():
+    """The column steps of :func:`with_hello`, in order."""
+    steps = []
     frame, p = F.col("frame"), F.col("payload_offset")
-    df = df.withColumn("has_tls", has_tls())
+    steps.append({"has_tls": has_tls()})
     hs_type = u8(frame, p + 5)
     is_hello = F.col("has_tls") & (u8(frame, p) == 22) & hs_type.isin(1, 2)
-    df = df.withColumn("hello", F.when(is_hello, F.when(hs_type == 2, "server").otherwise("client")))
+    steps.append({"hello": F.when(is_hello, F.when(hs_type == 2, "server").otherwise("client"))})
 
     hello = F.col("hello")
     body = p + 9
-    df = df.withColumns(
+    steps.append(
         {
             "_msg_end": F.when(hello.isNotNull(), body + u24(frame, p + 6)),
             "_after_sid": F.when(hello.isNotNull(), body + 35 + u8(frame, body + 34)),
@@ -49,15 +52,16 @@ def with_hello(df: DataFrame) -> DataFrame:
     )
     c = F.col("_after_sid")
     after_suites = c + 2 + u16(frame, c)
-    df = df.withColumn(
-        "_ext_at",
-        F.when(hello == "server", c + 3).when(
-            hello == "client", after_suites + 1 + u8(frame, after_suites)
-        ),
+    steps.append(
+        {
+            "_ext_at": F.when(hello == "server", c + 3).when(
+                hello == "client", after_suites + 1 + u8(frame, after_suites)
+            )
+        }
     )
     ext_at, msg_end = F.col("_ext_at"), F.col("_msg_end")
     has_ext_block = (ext_at + 2 <= msg_end) & u16(frame, ext_at).isNotNull()
-    df = df.withColumns(
+    steps.append(
         {
             "_ext_start": F.when(has_ext_block, ext_at + 2),
             "_ext_end": F.when(has_ext_block, F.least(ext_at + 2 + u16(frame, ext_at), msg_end)),
@@ -75,9 +79,9 @@ def with_hello(df: DataFrame) -> DataFrame:
 
     start = F.struct(ext_start.alias("pos"), F.lit(-1).alias("alpn"), F.lit(-1).alias("alpn_end"))
     ext = F.aggregate(_seq(F.floor((ext_end - ext_start) / 4).cast("int")), start, find_alpn)
-    df = df.withColumn("_alpn_ext", F.when(ext_start.isNotNull(), ext))
+    steps.append({"_alpn_ext": F.when(ext_start.isNotNull(), ext)})
     alpn, alpn_end = F.col("_alpn_ext")["alpn"], F.col("_alpn_ext")["alpn_end"]
-    df = df.withColumns(
+    steps.append(
         {
             "_names_start": F.when(alpn >= 0, alpn + 2),
             "_names_end": F.when(
@@ -101,16 +105,27 @@ def with_hello(df: DataFrame) -> DataFrame:
     names = F.aggregate(
         _seq(lend - q0), F.struct(q0.alias("q"), empty.alias("names")), take_name
     )["names"]
-    df = df.withColumn(
-        "alpn",
-        F.when(hello.isNull(), F.lit(None).cast("array<string>"))
-        .when(q0.isNull(), empty)
-        .otherwise(names),
-    )
-    return df.drop(
-        "_msg_end", "_after_sid", "_ext_at", "_ext_start", "_ext_end", "_alpn_ext",
-        "_names_start", "_names_end",
+    steps.append(
+        {
+            "alpn": F.when(hello.isNull(), F.lit(None).cast("array<string>"))
+            .when(q0.isNull(), empty)
+            .otherwise(names)
+        }
     )
+    return steps
+
+
+_HELLO_TEMPORARIES = (
+    "_msg_end", "_after_sid", "_ext_at", "_ext_start", "_ext_end", "_alpn_ext",
+    "_names_start", "_names_end",
+)
+
+
+def with_hello(df: DataFrame) -> DataFrame:
+    """Add ``has_tls``, ``hello`` ('server', 'client' or NULL) and ``alpn`` (names or NULL)."""
+    for step in _hello_steps():
+        df = df.withColumns(step)
+    return df.drop(*_HELLO_TEMPORARIES)
 
 
 def with_tls_flags(df: DataFrame) -> DataFrame:
@@ -120,13 +135,15 @@ def with_tls_flags(df: DataFrame) -> DataFrame:
     ServerHello chose a name containing ``h2`` (so ``h2c`` counts).  Client offers set
     neither flag.
     """
-    df = with_hello(df)
+    return with_hello(df).withColumns(_flag_columns())
+
+
+@per_session
+def _flag_columns():
     server = F.col("hello") == "server"
     h1 = server & F.exists("alpn", lambda x: x.startswith("http/1"))
     h2 = server & F.exists("alpn", lambda x: x.contains("h2"))
-    return df.withColumns(
-        {"has_h1": F.coalesce(h1, F.lit(False)), "has_h2": F.coalesce(h2, F.lit(False))}
-    )
+    return {"has_h1": F.coalesce(h1, F.lit(False)), "has_h2": F.coalesce(h2, F.lit(False))}
 
 
 def packet_tls_flags(packets: DataFrame) -> DataFrame:
