@@ -55,66 +55,77 @@ def field_reason(text: Column) -> Column:
     )
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """(file, line_no, fields, header) for every non-blank data line.
+def split_lines(lines: DataFrame, columns: list[str] = FLOW_CSV_COLUMNS) -> DataFrame:
+    """(file, line_no, texts) for every non-blank data line.
 
-    A trailing carriage return is not part of the line.  ``header`` is the split first
-    line of the same file, NULL when the file has none.
+    ``texts`` holds the field under each of ``columns``, in that order (NULL where the
+    header lacks the column or the line is cut short).  A trailing carriage return is
+    not part of a line.  Header positions are looked up once per file, on its header
+    row, and reach the data lines through the join on ``file``.
     """
     clean = lines.select("file", "line_no", F.regexp_replace("line", "\r$", "").alias("text"))
-    headers = clean.where(F.col("line_no") == 1).select(
-        "file", F.split("text", ",", -1).alias("header")
-    ).dropDuplicates(["file"])
+    header = F.split("text", ",", -1)
+    positions = F.array(*[F.array_position(header, F.lit(c)).cast("int") for c in columns])
+    headers = (
+        clean.where(F.col("line_no") == 1)
+        .select("file", positions.alias("positions"))
+        .dropDuplicates(["file"])
+    )
     data = clean.where((F.col("line_no") > 1) & (F.trim("text") != ""))
     data = data.select("file", "line_no", F.split("text", ",", -1).alias("fields"))
-    return data.join(headers, "file", "left")
+    joined = data.join(headers, "file", "left")
+    missing = F.array_repeat(F.lit(0), len(columns))
+    texts = F.transform(
+        F.coalesce(F.col("positions"), missing), lambda i: F.get(F.col("fields"), i - 1)
+    )
+    return joined.select("file", "line_no", texts.alias("texts"))
+
 
+def _slice(prefix: str, n: int, columns: list[str] = FLOW_CSV_COLUMNS) -> Column:
+    start = columns.index(f"{prefix}_{1:05d}") + 1
+    return F.slice(F.col("texts"), start, n)
 
-def field(name: str) -> Column:
-    """Text of the field under header ``name`` (NULL when the column or field is missing)."""
-    pos = F.coalesce(F.array_position(F.col("header"), F.lit(name)), F.lit(0)).cast("int")
-    return F.get(F.col("fields"), pos - 1)
+
+def _scalar(name: str, columns: list[str] = FLOW_CSV_COLUMNS) -> Column:
+    return F.get(F.col("texts"), columns.index(name))
 
 
 def parse_flow_lines(lines: DataFrame, n: int = SEQ_LEN) -> DataFrame:
     """Typed flow rows: file, line_no, sizes, directions, gaps and the six scalars."""
     split = split_lines(lines)
-
-    def seq(prefix: str, parse) -> Column:
-        return F.array(*[parse(field(f"{prefix}_{i:05d}")) for i in range(1, n + 1)])
-
     return split.select(
         "file",
         "line_no",
-        seq("p", int_field).alias("sizes"),
-        seq("d", int_field).alias("directions"),
-        seq("t", double_field).alias("gaps"),
-        int_field(field("tls")).alias("tls"),
-        int_field(field("https")).alias("https"),
-        int_field(field("http2")).alias("http2"),
-        int_field(field("label")).alias("label"),
-        int_field(field("num_packets"), "bigint").alias("num_packets"),
-        int_field(field("num_bytes"), "bigint").alias("num_bytes"),
+        F.transform(_slice("p", n), lambda x: int_field(x)).alias("sizes"),
+        F.transform(_slice("d", n), lambda x: int_field(x)).alias("directions"),
+        F.transform(_slice("t", n), lambda x: double_field(x)).alias("gaps"),
+        int_field(_scalar("tls")).alias("tls"),
+        int_field(_scalar("https")).alias("https"),
+        int_field(_scalar("http2")).alias("http2"),
+        int_field(_scalar("label")).alias("label"),
+        int_field(_scalar("num_packets"), "bigint").alias("num_packets"),
+        int_field(_scalar("num_bytes"), "bigint").alias("num_bytes"),
     )
 
 
 def invalid_flow_lines(lines: DataFrame) -> DataFrame:
     """(file, line_no, column, reason) for each line with a failing field, first one in header order."""
     split = split_lines(lines)
-    checks = F.array(
-        *[F.struct(F.lit(c).alias("column"), field_reason(field(c)).alias("reason")) for c in FLOW_CSV_COLUMNS]
+    reasons = F.transform("texts", lambda x: field_reason(x))
+    first = F.array_position(F.transform(reasons, lambda r: r.isNotNull()), F.lit(True)).cast("int")
+    names = F.array(*[F.lit(c) for c in FLOW_CSV_COLUMNS])
+    out = split.select("file", "line_no", reasons.alias("reasons"), first.alias("at")).where(F.col("at") > 0)
+    return out.select(
+        "file",
+        "line_no",
+        F.element_at(names, F.col("at")).alias("column"),
+        F.element_at(F.col("reasons"), F.col("at")).alias("reason"),
     )
-    first = F.get(F.filter(checks, lambda x: x["reason"].isNotNull()), 0)
-    out = split.select("file", "line_no", first.alias("bad")).where(F.col("bad").isNotNull())
-    return out.select("file", "line_no", "bad.column", "bad.reason")
 
 
 def flag_counts(lines: DataFrame) -> DataFrame:
     """Flows per (tls, https, http2) of a saved flow dataset; NULL is its own group."""
-    split = split_lines(lines)
-    flags = split.select(
-        int_field(field("tls")).alias("tls"),
-        int_field(field("https")).alias("https"),
-        int_field(field("http2")).alias("http2"),
-    )
-    return flags.groupBy("tls", "https", "http2").agg(F.count("*").alias("num_flows"))
+    flags = ["tls", "https", "http2"]
+    split = split_lines(lines, flags)
+    parsed = split.select(*[int_field(F.get(F.col("texts"), i)).alias(c) for i, c in enumerate(flags)])
+    return parsed.groupBy(*flags).agg(F.count("*").alias("num_flows"))
