@@ -129,3 +129,33 @@ def flag_counts(lines: DataFrame) -> DataFrame:
     split = split_lines(lines, flags)
     parsed = split.select(*[int_field(F.get(F.col("texts"), i)).alias(c) for i, c in enumerate(flags)])
     return parsed.groupBy(*flags).agg(F.count("*").alias("num_flows"))
+
+
+# Flows per (tls, https, http2) of saved flow CSV lines, stated in DuckDB SQL.
+TLS_STATS_REPORT_SQL = r"""
+WITH clean AS (
+    SELECT file, line_no, regexp_replace(line, '\r$', '') AS text FROM flow_csv_lines
+),
+headers AS (
+    SELECT file, any_value(string_split(text, ',')) AS header
+    FROM clean WHERE line_no = 1 GROUP BY file
+),
+data AS (
+    SELECT string_split(c.text, ',') AS fields, h.header
+    FROM clean c LEFT JOIN headers h USING (file)
+    WHERE c.line_no > 1 AND trim(c.text) <> ''
+),
+texts AS (
+    SELECT fields[list_position(header, 'tls')] AS t,
+           fields[list_position(header, 'https')] AS s,
+           fields[list_position(header, 'http2')] AS h
+    FROM data
+)
+SELECT
+    CASE WHEN regexp_matches(t, '^[+-]?[0-9]+$') THEN TRY_CAST(t AS INTEGER) END AS tls,
+    CASE WHEN regexp_matches(s, '^[+-]?[0-9]+$') THEN TRY_CAST(s AS INTEGER) END AS https,
+    CASE WHEN regexp_matches(h, '^[+-]?[0-9]+$') THEN TRY_CAST(h AS INTEGER) END AS http2,
+    CAST(count(*) AS BIGINT) AS num_flows
+FROM texts
+GROUP BY ALL
+"""
