@@ -155,3 +155,18 @@ def test_ingest_is_restartable_and_incremental(spark, built):
 
     write_scan(cap.capture_listing(df), f"{root}/_staging/stopped-{uuid.uuid4().hex}")
     assert ingest_captures(df, root).count() == direct
+
+
+def test_inventory_matches_scan(spark, built):
+    df, files = built
+    inv = {r["path"]: r for r in cap.capture_inventory(df).collect()}
+    scan = cap.capture_scan(cap.capture_listing(df)).collect()
+    counts = {}
+    for r in scan:
+        counts[r["path"]] = counts.get(r["path"], 0) + 1
+    assert set(inv) == {r["path"] for r in cap.capture_listing(df).collect()}
+    for path, r in inv.items():
+        assert r["records"] == counts.get(path, 0)
+        assert r["readable"] == (r["reason"] is None)
+    assert inv["/c/b/header_only.pcap"]["readable"] and inv["/c/b/header_only.pcap"]["records"] == 0
+    assert inv["/c/x/empty.pcap"]["reason"] == "empty"

@@ -303,6 +303,10 @@ def capture_quarantine(spark, d):
     return cap.capture_quarantine(cap.capture_listing(_files(spark, d)))
 
 
+def capture_inventory(spark, d):
+    return cap.capture_inventory(_files(spark, d))
+
+
 def capture_ingest(spark, d):
     return ingest_captures(_files(spark, d), fresh_path(spark, "packets-table"))
 

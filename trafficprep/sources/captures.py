@@ -188,6 +188,29 @@ def capture_quarantine(listed: DataFrame) -> DataFrame:
     return quarantine_rows(status)
 
 
+def capture_inventory(files: DataFrame) -> DataFrame:
+    """Per listed capture: readable or not (with the reason), records and captured bytes.
+
+    One pass over the files; the per-file status rows of the scan carry the record
+    count, and the captured bytes are summed per path from its packet rows.
+    """
+    listed = capture_listing(files)
+    scanned = scan_with_status(listed)
+    status = scanned.where(F.col("pkt_idx").isNull()).select("path", "reason", "records")
+    captured = scanned.where(F.col("pkt_idx").isNotNull()).groupBy("path").agg(
+        F.sum(F.length("frame")).cast("bigint").alias("captured_bytes")
+    )
+    out = listed.select("path", "length").join(status, "path", "left").join(captured, "path", "left")
+    return out.select(
+        "path",
+        "length",
+        F.col("reason").isNull().alias("readable"),
+        "reason",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("captured_bytes", F.lit(0)).cast("bigint").alias("captured_bytes"),
+    )
+
+
 def packet_explode(listed: DataFrame) -> DataFrame:
     """(path, pkt_idx, frame_len): one row per record, numbered in file order from 0."""
     return capture_scan(listed).select("path", "pkt_idx", F.length("frame").cast("int").alias("frame_len"))
