@@ -1,13 +1,12 @@
 """Plain-Python versions of the packet rules, used by the tests as a brute-force oracle.
 
-They work on one frame at a time with ``struct`` and share no code with the Spark
+They work on one frame at a time and share no code with the Spark
 expressions under test.
 """
 
 from __future__ import annotations
 
 import ipaddress
-import struct
 
 
 def _u(frame: bytes, pos: int, width: int):

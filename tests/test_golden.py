@@ -4,7 +4,6 @@ All frames and paths here are made up for the tests.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from trafficprep.operators import filters as flt
 from trafficprep.operators import labels as lab

@@ -1,6 +1,5 @@
 """Physical plan shapes the jobs rely on at scale."""
 
-import os
 
 from trafficprep import jobs
 

@@ -18,7 +18,6 @@ import struct
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST_SCHEMA = T.StructType(
