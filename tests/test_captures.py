@@ -170,3 +170,13 @@ def test_inventory_matches_scan(spark, built):
         assert r["readable"] == (r["reason"] is None)
     assert inv["/c/b/header_only.pcap"]["readable"] and inv["/c/b/header_only.pcap"]["records"] == 0
     assert inv["/c/x/empty.pcap"]["reason"] == "empty"
+
+
+def test_staging_can_fail_on_corrupt_files(spark, built):
+    from trafficprep.plans.staging import stage_captures
+
+    df, _ = built
+    with pytest.raises(ValueError, match="cannot read capture"):
+        stage_captures(df, on_corrupt="fail")
+    good = df.where("path like '/c/a/%'")
+    assert stage_captures(good, on_corrupt="fail").packets.count() == 10

@@ -162,3 +162,19 @@ def test_flow_sequences_at_boundaries(spark):
         ts = [1_000_000 * i - (500 if i % 7 == 3 else 0) for i in range(n)]
         gaps = [(ts[i + 1] - ts[i]) / 1e6 for i in range(min(n - 1, 30))]
         assert list(r["gaps"]) == gaps + [0.0] * (30 - len(gaps))
+
+
+def test_options_for_unknown_labels_addresses_and_padding(spark):
+    classes = _classes(spark)
+    frame = h(GOLDEN["tcp4"][0])
+    rows = [("/d/unknown.pcap", i, i, 1, None, frame) for i in range(10)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    (row,) = flow_features(df, classes, on_unknown="null").collect()
+    assert row["label"] is None and row["num_packets"] == 10
+    padded = spark.createDataFrame([("/d/ftpx.pcap", 0, 0, 1, None, h(GOLDEN["padded_ack"][0]))], SCHEMA)
+    assert flt.drop_empty_tcp(padded).count() == 1
+    assert flt.drop_empty_tcp(padded, count_padding=False).count() == 0
+    from trafficprep.operators.decode import decode, with_endpoints
+
+    (ep,) = with_endpoints(decode(padded), address="ip").select("src", "dst").collect()
+    assert (ep["src"], ep["dst"]) == ("198.51.100.2:22", "192.0.2.1:40000")

@@ -159,11 +159,14 @@ def with_size(df: DataFrame) -> DataFrame:
 
 
 @per_session
-def _endpoint_columns():
+def _endpoint_columns(address: str):
     frame, link = F.col("frame"), F.col("link_type")
     has_ports = F.col("src_port").isNotNull() & F.col("dst_port").isNotNull()
-    src_addr = F.when(link == ETHERNET, mac_text(frame, 6)).otherwise(F.col("ip_src"))
-    dst_addr = F.when(link == ETHERNET, mac_text(frame, 0)).otherwise(F.col("ip_dst"))
+    if address == "ip":
+        src_addr, dst_addr = F.col("ip_src"), F.col("ip_dst")
+    else:
+        src_addr = F.when(link == ETHERNET, mac_text(frame, 6)).otherwise(F.col("ip_src"))
+        dst_addr = F.when(link == ETHERNET, mac_text(frame, 0)).otherwise(F.col("ip_dst"))
 
     def with_port(addr: Column, port: Column) -> Column:
         return F.when(has_ports, F.concat(addr, F.lit(":"), port.cast("string"))).otherwise(addr)
@@ -171,9 +174,16 @@ def _endpoint_columns():
     return {"src": with_port(src_addr, F.col("src_port")), "dst": with_port(dst_addr, F.col("dst_port"))}
 
 
-def with_endpoints(df: DataFrame) -> DataFrame:
-    """``src``, ``dst``: MAC addresses on Ethernet, else IP addresses; ``:port`` for TCP/UDP."""
-    return df.withColumns(_endpoint_columns())
+def with_endpoints(df: DataFrame, address: str = "link") -> DataFrame:
+    """``src``, ``dst``: endpoint strings, ``:port`` appended for TCP and UDP.
+
+    ``address="link"`` (the default) takes the outermost addresses: MAC addresses on
+    Ethernet, IP addresses on other links.  ``address="ip"`` always takes the IP
+    addresses, so two hosts behind one router are told apart.
+    """
+    if address not in ("link", "ip"):
+        raise ValueError("address must be 'link' or 'ip'")
+    return df.withColumns(_endpoint_columns(address))
 
 
 def decode(packets: DataFrame) -> DataFrame:

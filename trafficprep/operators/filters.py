@@ -25,19 +25,24 @@ def not_dns() -> Column:
     return ~is_dns()
 
 
-def not_empty_tcp() -> Column:
-    """Non-TCP, or TCP with bytes after its header (Ethernet padding counts)."""
+def not_empty_tcp(count_padding: bool = True) -> Column:
+    """Non-TCP, or TCP with bytes after its header.
+
+    By default Ethernet padding counts as payload, so a bare ACK padded to 60 bytes is
+    kept; ``count_padding=False`` drops it too (needs ``padding_len``).
+    """
     is_tcp = F.col("l4_proto").eqNullSafe(TCP)
-    return ~is_tcp | F.coalesce(F.col("payload_len") > 0, F.lit(False))
+    payload = F.col("payload_len") if count_padding else F.col("payload_len") - F.col("padding_len")
+    return ~is_tcp | F.coalesce(payload > 0, F.lit(False))
 
 
 def is_ip() -> Column:
     return F.col("ip_version").isin(4, 6)
 
 
-def relevant() -> Column:
+def relevant(count_padding: bool = True) -> Column:
     """Packets the packet dataset and the histogram use."""
-    return is_ip() & not_dns() & not_empty_tcp()
+    return is_ip() & not_dns() & not_empty_tcp(count_padding)
 
 
 def _filter_view(packets: DataFrame, *extra: str) -> DataFrame:
@@ -48,8 +53,9 @@ def drop_dns(packets: DataFrame) -> DataFrame:
     return dedup(_filter_view(packets).where(not_dns()).select("path", "pkt_idx"))
 
 
-def drop_empty_tcp(packets: DataFrame) -> DataFrame:
-    return dedup(_filter_view(packets).where(not_empty_tcp()).select("path", "pkt_idx"))
+def drop_empty_tcp(packets: DataFrame, count_padding: bool = True) -> DataFrame:
+    view = _filter_view(packets, "padding_len")
+    return dedup(view.where(not_empty_tcp(count_padding)).select("path", "pkt_idx"))
 
 
 def keep_ip(packets: DataFrame) -> DataFrame:

@@ -31,9 +31,9 @@ MIN_PACKETS = 10
 PAYLOAD_SEQ_LEN = 784
 
 
-def packet_features(packets: DataFrame) -> DataFrame:
+def packet_features(packets: DataFrame, address: str = "link") -> DataFrame:
     """Small per-packet columns every flow feature is built from (rows not deduplicated)."""
-    d = with_endpoints(with_tls_flags(decode(packets)))
+    d = with_endpoints(with_tls_flags(decode(packets)), address)
     return d.select(
         "path",
         "pkt_idx",
@@ -49,14 +49,14 @@ def packet_features(packets: DataFrame) -> DataFrame:
     )
 
 
-def distinct_features(packets: DataFrame) -> DataFrame:
+def distinct_features(packets: DataFrame, address: str = "link") -> DataFrame:
     """Per-packet features, one row per (path, pkt_idx).
 
     The fence after the deduplication keeps every branch of a job (totals, first
     packets) on the same columns below it, so they share one scan, one decode and
     one deduplicating shuffle instead of each pruning its own copy.
     """
-    return fence(dedup(packet_features(packets)))
+    return fence(dedup(packet_features(packets, address)))
 
 
 def flow_totals(distinct: DataFrame) -> DataFrame:
@@ -116,18 +116,24 @@ def flow_features(
     seq_len: int = SEQ_LEN,
     min_packets: int = MIN_PACKETS,
     longest_label: bool = False,
+    on_unknown: str = "fail",
+    address: str = "link",
 ) -> DataFrame:
     """One labelled record per path with at least ``min_packets`` distinct packets.
 
-    A kept path that names no class fails the job.
+    A kept path that names no class fails the job; with ``on_unknown="null"`` it is
+    kept with a NULL label instead.  ``address`` is passed to the direction rule
+    (see :func:`~trafficprep.operators.decode.with_endpoints`).
     """
-    distinct = distinct_features(packets)
+    distinct = distinct_features(packets, address)
     totals = flow_totals(distinct).where(F.col("num_packets") >= min_packets)
     seqs = flow_sequences(distinct, seq_len)
     flows = totals.join(seqs, "path")
-    flows = require_label(
-        with_label(flows, classes, longest=longest_label), F.col("num_packets") >= min_packets
-    )
+    flows = with_label(flows, classes, longest=longest_label)
+    if on_unknown == "fail":
+        flows = require_label(flows, F.col("num_packets") >= min_packets)
+    elif on_unknown != "null":
+        raise ValueError("on_unknown must be 'fail' or 'null'")
     return flows.select(
         "path",
         "sizes",

@@ -122,10 +122,24 @@ def check_vector(df: DataFrame, length: int = VECTOR_LEN) -> DataFrame:
     return df.withColumn("vector", F.when(bad, F.raise_error(message).cast("binary")).otherwise(F.col("vector")))
 
 
-def packet_vectors(packets: DataFrame, classes: DataFrame, mask_ip: bool = True, mask_port: bool = True) -> DataFrame:
-    """(path, pkt_idx, label, vector) for every distinct relevant packet; unknown labels fail."""
+def packet_vectors(
+    packets: DataFrame,
+    classes: DataFrame,
+    mask_ip: bool = True,
+    mask_port: bool = True,
+    on_unknown: str = "fail",
+) -> DataFrame:
+    """(path, pkt_idx, label, vector) for every distinct relevant packet.
+
+    A relevant packet whose path names no class fails the job, or keeps a NULL label
+    with ``on_unknown="null"``.
+    """
     v = check_vector(with_vector(relevant_slim(packets), mask_ip, mask_port))
-    v = require_label(with_label(v, classes))
+    v = with_label(v, classes)
+    if on_unknown == "fail":
+        v = require_label(v)
+    elif on_unknown != "null":
+        raise ValueError("on_unknown must be 'fail' or 'null'")
     return v.select("path", "pkt_idx", "label", "vector")
 
 
