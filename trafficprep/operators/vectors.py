@@ -189,3 +189,55 @@ def spread_vectors(vectors: DataFrame, length: int = VECTOR_LEN) -> DataFrame:
             yield pa.RecordBatch.from_arrays(cols, names=names + ["label"])
 
     return vectors.select("vector", "label").mapInArrow(spread, schema)
+
+
+def csv_lines(vectors: DataFrame, length: int = VECTOR_LEN) -> DataFrame:
+    """(vector, label) rows as packet CSV text lines, header first, in one column ``value``.
+
+    Meant for the single task that writes a one-file packet CSV: the header line comes
+    first, then one line per row ``b000,...,b1499,label``.  Byte cells are formatted
+    with table lookups over the whole batch in NumPy; only the label is formatted per
+    row.
+    """
+    header = ",".join(byte_column_names(length) + ["label"])
+
+    def format_lines(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        digits = np.zeros((256, 4), dtype=np.uint8)
+        widths = np.zeros(256, dtype=np.int64)
+        for v in range(256):
+            text = f"{v},".encode()
+            digits[v, : len(text)] = np.frombuffer(text, dtype=np.uint8)
+            widths[v] = len(text)
+        yield pa.RecordBatch.from_pydict({"value": [header]})
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            vec = batch.column("vector")
+            offsets = np.frombuffer(vec.buffers()[1], dtype=np.int32)[vec.offset : vec.offset + n + 1]
+            cells = np.frombuffer(vec.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[0] + n * length]
+            cells = cells.reshape(n, length)
+            keep = np.arange(4) < widths[cells][..., None]
+            body = digits[cells][keep]
+            row_len = widths[cells].sum(axis=1)
+            labels = [b"" if x is None else str(x).encode() for x in batch.column("label").to_pylist()]
+            label_len = np.fromiter((len(x) for x in labels), dtype=np.int64, count=n)
+            line_len = row_len + label_len
+            ends = np.cumsum(line_len)
+            starts = ends - line_len
+            out = np.empty(int(ends[-1]), dtype=np.uint8)
+            shift = np.repeat(starts - (np.cumsum(row_len) - row_len), row_len)
+            out[np.arange(len(body)) + shift] = body
+            label_bytes = np.frombuffer(b"".join(labels), dtype=np.uint8)
+            label_pos = np.repeat(starts + row_len, label_len) + (
+                np.arange(len(label_bytes)) - np.repeat(np.cumsum(label_len) - label_len, label_len)
+            )
+            out[label_pos] = label_bytes
+            line_offsets = np.concatenate([[0], ends]).astype(np.int32)
+            array = pa.StringArray.from_buffers(n, pa.py_buffer(line_offsets), pa.py_buffer(out))
+            yield pa.RecordBatch.from_arrays([array], names=["value"])
+
+    return vectors.select("vector", "label").mapInArrow(format_lines, "value string")

@@ -17,9 +17,15 @@ from pyspark.sql import types as T
 from trafficprep.operators import reports
 from trafficprep.operators.flows import flow_features
 from trafficprep.operators.sharding import NUM_SHARDS, shard_of
-from trafficprep.operators.vectors import packet_vectors, spread_vectors
+from trafficprep.operators.vectors import csv_lines, packet_vectors
 from trafficprep.plans.staging import StagedCaptures, stage_captures
-from trafficprep.sinks.csv import read_flow_csv, read_single_csv, write_flow_csv, write_single_csv
+from trafficprep.sinks.csv import (
+    read_flow_csv,
+    read_single_csv,
+    write_csv_lines,
+    write_flow_csv,
+    write_single_csv,
+)
 from trafficprep.sinks.matrix import write_matrix_shards
 
 FLOW_VALUE_COLUMNS = ["sizes", "directions", "gaps", "tls", "https", "http2", "label", "num_packets", "num_bytes"]
@@ -59,8 +65,9 @@ def packet_dataset_csv(files: DataFrame, classes: DataFrame, target: str, staged
     """Capture directory to masked 1,500-byte vectors and labels, written as one 1,501-column CSV."""
     staged = staged or stage_captures(files)
     vectors = packet_vectors(staged.packets, classes)
-    wide = spread_vectors(vectors)
-    write_single_csv(wide, target)
+    # The compact binary vectors cross the shuffle into the single writing task, which
+    # formats the header and the lines in order and writes them as one text file.
+    write_csv_lines(csv_lines(vectors.select("vector", "label").repartition(1)), target)
     return JobResult(vectors.select("vector", "label"), staged.quarantine, target)
 
 

@@ -99,3 +99,21 @@ def read_single_csv(spark: SparkSession, source: str, schema: T.StructType) -> D
     df = df.withColumn("_order", F.monotonically_increasing_id())
     w = Window.orderBy("_order")
     return df.select(F.row_number().over(w).cast("bigint").alias("line_no"), *schema.names)
+
+
+def write_csv_lines(lines: DataFrame, target: str) -> None:
+    """Write pre-formatted CSV lines (column ``value``, header first) as one ``.csv`` file.
+
+    ``lines`` must come from a single partition.  The text writer names its part file
+    ``.txt``; the file is renamed inside the new target folder this call created.
+    """
+    spark = lines.sparkSession
+    lines.coalesce(1).write.option("compression", "none").text(target)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(target)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(folder):
+        path = status.getPath()
+        name = path.getName()
+        if name.startswith("part-") and name.endswith(".txt"):
+            fs.rename(path, jvm.org.apache.hadoop.fs.Path(folder, name[: -len(".txt")] + ".csv"))
