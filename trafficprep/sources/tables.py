@@ -6,12 +6,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("traffic_classes", "packets", "capture_files", "flow_csv_lines")
+# Declared schemas of the input tables, so reads need no schema inference pass.
+SCHEMAS = {
+    "traffic_classes": "label_id int, name string",
+    "packets": "path string, pkt_idx bigint, ts_us bigint, link_type int, wire_len int, frame binary",
+    "capture_files": "path string, modified timestamp, length bigint, content binary",
+    "flow_csv_lines": "file string, line_no bigint, line string",
+}
+
+TABLES = tuple(SCHEMAS)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """``<tables_dir>/<name>.parquet`` as a DataFrame (scan is lazy and column-pruned)."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
 def packets(spark: SparkSession, tables_dir: str) -> DataFrame:
