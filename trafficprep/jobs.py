@@ -253,8 +253,8 @@ def random_sharding(spark, d):
 
 
 def matrix_shard_sink(spark, d):
-    sharded = packet_vectors(spark, d).withColumn("shard", shd.shard_of())
-    return write_matrix_shards(sharded, fresh_path(spark, "shards"))
+    sharded = vec.sharded_packet_vectors(_packets(spark, d), _classes(spark, d), shd.shard_of())
+    return write_matrix_shards(sharded, fresh_path(spark, "shards"), partitioned=True)
 
 
 # --- saved flow CSV ---------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from trafficprep.operators import reports
 from trafficprep.operators.flows import flow_features
 from trafficprep.operators.sharding import NUM_SHARDS, shard_of
-from trafficprep.operators.vectors import csv_lines, packet_vectors
+from trafficprep.operators.vectors import csv_lines, packet_vectors, sharded_packet_vectors
 from trafficprep.plans.staging import StagedCaptures, stage_captures
 from trafficprep.sinks.csv import (
     read_flow_csv,
@@ -81,8 +81,8 @@ def packet_dataset_shards(
 ) -> JobResult:
     """Capture directory to masked, labelled vectors in seeded shards of uint8 MAT files."""
     staged = staged or stage_captures(files)
-    vectors = packet_vectors(staged.packets, classes).withColumn("shard", shard_of(num_shards, seed))
-    write_matrix_shards(vectors, target)
+    vectors = sharded_packet_vectors(staged.packets, classes, shard_of(num_shards, seed))
+    write_matrix_shards(vectors, target, partitioned=True)
     return JobResult(vectors.select("shard", "label", "vector"), staged.quarantine, target)
 
 

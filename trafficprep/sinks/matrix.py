@@ -135,16 +135,20 @@ def write_matrix_shards(
     directory: str,
     width: int = 1500,
     max_shard_bytes: int = MAX_SHARD_BYTES,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Write one MAT file per non-empty shard of (shard, path, pkt_idx, label, vector) rows.
 
-    Runs the write immediately.  The manifest (shard, file, num_rows) is saved as
-    Parquet in ``<directory>/_manifest`` and returned from there.
+    ``partitioned=True`` says the rows are already hash-partitioned by ``shard`` (as
+    after ``repartition("shard")``), so no further shuffle is planned.  Runs the write
+    immediately.  The manifest (shard, file, num_rows) is saved as Parquet in
+    ``<directory>/_manifest`` and returned from there.
     """
     spark = sharded.sparkSession
     fs, base = _filesystem(directory)
     fs.create_dir(base, recursive=True)
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "path", "pkt_idx")
+    grouped = sharded if partitioned else sharded.repartition("shard")
+    ordered = grouped.sortWithinPartitions("shard", "path", "pkt_idx")
     manifest = ordered.select("shard", "label", "vector").mapInArrow(
         _writer(directory, width, max_shard_bytes), MANIFEST_SCHEMA
     )
