@@ -159,3 +159,46 @@ SELECT
 FROM texts
 GROUP BY ALL
 """
+
+
+# Lines of saved flow CSV with a failing field (first one in header order), stated in
+# DuckDB SQL.
+VALIDATE_FLOWS_SQL = r"""
+WITH clean AS (
+    SELECT file, line_no, regexp_replace(line, '\r$', '') AS text FROM flow_csv_lines
+),
+headers AS (
+    SELECT file, any_value(string_split(text, ',')) AS header
+    FROM clean WHERE line_no = 1 GROUP BY file
+),
+data AS (
+    SELECT c.file, c.line_no, string_split(c.text, ',') AS fields, h.header
+    FROM clean c LEFT JOIN headers h USING (file)
+    WHERE c.line_no > 1 AND trim(c.text) <> ''
+),
+checked AS (
+    SELECT file, line_no,
+        list_sort(list_concat(
+            list_transform(range(1, 31), lambda i: 'd_' || lpad(CAST(i AS VARCHAR), 5, '0')),
+            list_transform(range(1, 31), lambda i: 'p_' || lpad(CAST(i AS VARCHAR), 5, '0')),
+            list_transform(range(1, 31), lambda i: 't_' || lpad(CAST(i AS VARCHAR), 5, '0')),
+            ['http2', 'https', 'label', 'num_bytes', 'num_packets', 'tls']
+        )) AS cols,
+        fields, header
+    FROM data
+),
+reasons AS (
+    SELECT file, line_no, cols,
+        list_transform(cols, lambda c: CASE
+            WHEN fields[list_position(header, c)] IS NULL OR fields[list_position(header, c)] = '' THEN 'null'
+            WHEN regexp_full_match(lower(fields[list_position(header, c)]), '[+-]?(nan|inf|infinity)') THEN 'not_finite'
+            WHEN NOT regexp_full_match(fields[list_position(header, c)], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'not_numeric'
+        END) AS why
+    FROM checked
+)
+SELECT file, line_no, cols[k] AS "column", why[k] AS reason
+FROM (
+    SELECT *, list_position(list_transform(why, lambda r: r IS NOT NULL), true) AS k FROM reasons
+)
+WHERE k IS NOT NULL AND k > 0
+"""
