@@ -202,3 +202,54 @@ FROM (
 )
 WHERE k IS NOT NULL AND k > 0
 """
+
+
+def _duck_field(name_sql: str) -> str:
+    return f"fields[list_position(header, {name_sql})]"
+
+
+def _duck_int(text: str, kind: str = "INTEGER") -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS {kind}) END"
+
+
+def _duck_double(text: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({text} AS DOUBLE) "
+        f"WHEN regexp_full_match(lower({text}), '[+-]?nan') THEN CAST('nan' AS DOUBLE) "
+        f"WHEN regexp_full_match(lower({text}), '-inf(inity)?') THEN CAST('-inf' AS DOUBLE) "
+        f"WHEN regexp_full_match(lower({text}), '[+]?inf(inity)?') THEN CAST('inf' AS DOUBLE) END"
+    )
+
+
+def _duck_seq(prefix: str, parse) -> str:
+    name = f"'{prefix}_' || lpad(CAST(i AS VARCHAR), 5, '0')"
+    return f"list_transform(range(1, 31), lambda i: {parse(_duck_field(name))})"
+
+
+# Typed rows of saved flow CSV lines, stated in DuckDB SQL.
+CSV_SCAN_SQL = rf"""
+WITH clean AS (
+    SELECT file, line_no, regexp_replace(line, '\r$', '') AS text FROM flow_csv_lines
+),
+headers AS (
+    SELECT file, any_value(string_split(text, ',')) AS header
+    FROM clean WHERE line_no = 1 GROUP BY file
+),
+data AS (
+    SELECT c.file, c.line_no, string_split(c.text, ',') AS fields, h.header
+    FROM clean c LEFT JOIN headers h USING (file)
+    WHERE c.line_no > 1 AND trim(c.text) <> ''
+)
+SELECT file, line_no,
+    {_duck_seq("p", _duck_int)} AS sizes,
+    {_duck_seq("d", _duck_int)} AS directions,
+    {_duck_seq("t", _duck_double)} AS gaps,
+    {_duck_int(_duck_field("'tls'"))} AS tls,
+    {_duck_int(_duck_field("'https'"))} AS https,
+    {_duck_int(_duck_field("'http2'"))} AS http2,
+    {_duck_int(_duck_field("'label'"))} AS label,
+    {_duck_int(_duck_field("'num_packets'"), "BIGINT")} AS num_packets,
+    {_duck_int(_duck_field("'num_bytes'"), "BIGINT")} AS num_bytes
+FROM data
+"""
