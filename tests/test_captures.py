@@ -133,6 +133,22 @@ def test_round_trip_of_packets_through_capture_files(spark, sf001):
     for r in back:
         original = [by[r["path"]][k] for k in sorted(by[r["path"]])][r["pkt_idx"]]
         assert (r["ts_us"], bytes(r["frame"]), r["link_type"]) == (original["ts_us"], original["frame"], original["link_type"])
+    # The same files on disk, read by the pcap data source, give the same rows.
+    import tempfile
+
+    from trafficprep.sources.pcap_source import register
+
+    root = tempfile.mkdtemp(prefix="round-trip-")
+    for path, _m, _n, content in rows:
+        target = os.path.join(root, path.lstrip("/"))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        open(target, "wb").write(content)
+    register(spark)
+    from_dir = spark.read.format("pcap").load(root).collect()
+    cut = len(root)
+    assert sorted((r["path"][cut:], r["pkt_idx"], bytes(r["frame"])) for r in from_dir) == sorted(
+        (r["path"], r["pkt_idx"], bytes(r["frame"])) for r in back
+    )
 
 
 def test_ingest_is_restartable_and_incremental(spark, built):
@@ -180,3 +196,56 @@ def test_staging_can_fail_on_corrupt_files(spark, built):
         stage_captures(df, on_corrupt="fail")
     good = df.where("path like '/c/a/%'")
     assert stage_captures(good, on_corrupt="fail").packets.count() == 10
+
+
+def test_pcap_data_source_reads_a_directory(spark, built):
+    import tempfile
+
+    from trafficprep.sources.pcap_source import register
+
+    df, files = built
+    root = tempfile.mkdtemp(prefix="captures-")
+    for path, content in files.items():
+        if content is None:
+            continue
+        target = os.path.join(root, path.lstrip("/"))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(content)
+    register(spark)
+    got = spark.read.format("pcap").option("partitionBytes", "200").load(root).collect()
+    want = cap.capture_scan(cap.capture_listing(df)).collect()
+    strip = len(root)
+    norm = lambda rows, cut: sorted((r["path"][cut:], r["pkt_idx"], r["ts_us"], r["link_type"], r["wire_len"], bytes(r["frame"])) for r in rows)
+    assert norm(got, strip) == norm(want, 0)
+    status = {r["path"][strip:]: (r["reason"], r["records"]) for r in spark.read.format("pcap").option("output", "files").load(root).collect()}
+    quarantine = {r["path"]: r["reason"] for r in cap.capture_quarantine(cap.capture_listing(df)).collect()}
+    assert {p: v[0] for p, v in status.items() if v[0]} == {p: q for p, q in quarantine.items() if q != "unreadable"}
+    assert status["/c/b/cut.pcap"] == (None, 4)
+
+
+def test_stage_capture_dir_feeds_the_dataset_jobs(spark, built):
+    import tempfile
+
+    from trafficprep.plans import datasets
+    from trafficprep.plans.staging import stage_capture_dir, stage_captures
+
+    df, files = built
+    root = tempfile.mkdtemp(prefix="captures-")
+    for path, content in files.items():
+        if content is not None:
+            target = os.path.join(root, path.lstrip("/"))
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            open(target, "wb").write(content)
+    staged = stage_capture_dir(spark, root)
+    direct = stage_captures(df)
+    cut = len(root)
+    assert sorted((r["path"][cut:], r["pkt_idx"]) for r in staged.packets.collect()) == sorted(
+        (r["path"], r["pkt_idx"]) for r in direct.packets.collect()
+    )
+    from_dir = datasets.packet_size_report(None, fresh_path(spark, "dir-hist"), staged=staged).rows.collect()
+    from_listing = datasets.packet_size_report(df, fresh_path(spark, "list-hist"), staged=direct).rows.collect()
+    assert from_dir == from_listing
+    assert sorted(r["path"][cut:] for r in staged.quarantine.collect()) == sorted(
+        r["path"] for r in direct.quarantine.collect() if r["reason"] != "unreadable"
+    )

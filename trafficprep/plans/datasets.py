@@ -1,6 +1,8 @@
 """End-to-end jobs from a capture directory listing to training datasets and reports.
 
-Every job scans the capture files once into scratch storage (:mod:`staging`), keeps
+Every job takes a capture listing (or an already staged scan, for example from
+:func:`~trafficprep.plans.staging.stage_capture_dir`), scans the files once into
+scratch storage (:mod:`staging`), keeps
 unreadable files aside as quarantine rows instead of failing, and builds its output
 from the staged packets with the operators of this package.  Outputs refuse an
 existing target.
@@ -57,7 +59,7 @@ def flow_dataset(files: DataFrame, classes: DataFrame, target: str, staged: Stag
     staged = staged or stage_captures(files)
     flows = validated_flows(flow_features(staged.packets, classes))
     write_flow_csv(flows.select(*FLOW_VALUE_COLUMNS), target, single_file=True)
-    rows = read_flow_csv(files.sparkSession, target, with_path=False)
+    rows = read_flow_csv(staged.packets.sparkSession, target, with_path=False)
     return JobResult(rows, staged.quarantine, target)
 
 
@@ -114,7 +116,7 @@ def packet_size_report(files: DataFrame, out_dir: str, staged: StagedCaptures |
     staged = staged or stage_captures(files)
     target = f"{out_dir.rstrip('/')}/hist-1.csv"
     write_single_csv(reports.packet_size_histogram(staged.packets), target, ["size"])
-    rows = read_single_csv(files.sparkSession, target, HISTOGRAM_SCHEMA).drop("line_no")
+    rows = read_single_csv(staged.packets.sparkSession, target, HISTOGRAM_SCHEMA).drop("line_no")
     return JobResult(rows, staged.quarantine, target)
 
 
@@ -125,7 +127,7 @@ def flow_class_report(files: DataFrame, classes: DataFrame, out: str, staged: St
     report = reports.class_name_join(reports.class_totals(flows), classes)
     target = f"{out}-1.csv"
     write_single_csv(report, target, ["class_id"])
-    rows = read_single_csv(files.sparkSession, target, CLASS_REPORT_SCHEMA).drop("line_no")
+    rows = read_single_csv(staged.packets.sparkSession, target, CLASS_REPORT_SCHEMA).drop("line_no")
     return JobResult(rows, staged.quarantine, target)
 
 
@@ -135,5 +137,5 @@ def tls_volume_report(files: DataFrame, classes: DataFrame, out: str, staged: St
     flows = flow_features(staged.packets, classes)
     target = f"{out}-2.csv"
     write_single_csv(reports.tls_volume(flows), target)
-    rows = read_single_csv(files.sparkSession, target, TLS_VOLUME_SCHEMA).drop("line_no")
+    rows = read_single_csv(staged.packets.sparkSession, target, TLS_VOLUME_SCHEMA).drop("line_no")
     return JobResult(rows, staged.quarantine, target)
