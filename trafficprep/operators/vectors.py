@@ -156,9 +156,14 @@ def packet_vectors(
     return v.select("path", "pkt_idx", "label", "vector")
 
 
-def validate_vectors(packets: DataFrame, classes: DataFrame) -> DataFrame:
-    """One row: how many vectors were checked and how many break a rule."""
-    v = with_label(with_vector(relevant_slim(packets)), classes)
+def validate_vectors(packets: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """One row: how many vectors were checked and how many break a rule.
+
+    Every relevant packet is checked, labelled or not, so ``checked`` always equals the
+    number of relevant packets; ``classes`` is accepted for symmetry with the dataset
+    jobs and not needed.
+    """
+    v = with_vector(relevant_slim(packets))
     bad = (F.length("vector") != VECTOR_LEN) | ~F.coalesce(is_ip(), F.lit(False))
     return v.agg(
         F.count("*").alias("checked"), F.count(F.when(bad, 1)).cast("bigint").alias("failed")
