@@ -37,9 +37,11 @@ KEY = ["path", "pkt_idx"]
 
 
 def _vlan_tags(frame: Column) -> Column:
+    """Number of stacked 802.1Q tags; the pattern is only matched on tagged frames."""
     window = F.hex(F.substring(frame, 13, 4 * _MAX_VLAN_TAGS + 2))
     run = F.regexp_extract(window, r"^((8100[0-9A-F]{4})*)", 1)
-    return (F.length(run) / 8).cast("int")
+    tagged = u16(frame, 12) == 0x8100
+    return F.when(tagged, (F.length(run) / 8).cast("int")).otherwise(F.lit(0))
 
 
 @per_session
