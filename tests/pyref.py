@@ -203,7 +203,7 @@ def tls_flags(frame: bytes, link_type: int):
 
 def byte_vector(frame: bytes, link_type: int, mask_ip=True, mask_port=True) -> bytes:
     d = decode(frame, link_type)
-    l3, ihl = d["l3"], d["ihl"]
+    l3, ihl = d["l3"], d["ihl"] or 0
     header = bytearray(frame[l3 : l3 + ihl])
     if mask_ip:
         if d["ip_version"] == 4:

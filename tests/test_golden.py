@@ -178,3 +178,14 @@ def test_options_for_unknown_labels_addresses_and_padding(spark):
 
     (ep,) = with_endpoints(decode(padded), address="ip").select("src", "dst").collect()
     assert (ep["src"], ep["dst"]) == ("198.51.100.2:22", "192.0.2.1:40000")
+
+
+def test_frames_cut_inside_the_ip_header_still_give_vectors(spark):
+    frame = h(GOLDEN["tcp4"][0])
+    rows = [("/d/ftpx.pcap", n, 0, 1, None, frame[:n]) for n in (14, 15, 20, 33)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["pkt_idx"]: bytes(r["vector"]) for r in vec.packet_byte_vector(df).collect()}
+    assert set(got) == {14, 15, 20}  # at 33 bytes it is TCP with a cut header, so dropped
+    assert got[14] == bytes(1500)
+    assert got[15] == frame[14:15] + bytes(1499)
+    assert all(len(v) == 1500 for v in got.values())

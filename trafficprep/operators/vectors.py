@@ -28,8 +28,12 @@ IPV6_LOOPBACK_PAIR = (bytes(15) + b"\x01") * 2
 
 
 def with_ip_parts(df: DataFrame) -> DataFrame:
-    """Add ``header`` (outermost IP header) and ``body`` (every later byte of the frame)."""
-    frame, l3, hl = F.col("frame"), F.col("l3_offset"), F.col("ip_header_len")
+    """Add ``header`` (outermost IP header) and ``body`` (every later byte of the frame).
+
+    A frame cut before the header length can be read has neither: both are empty.
+    """
+    frame, l3 = F.col("frame"), F.col("l3_offset")
+    hl = F.coalesce(F.col("ip_header_len"), F.lit(0))
     return df.withColumns(
         {"header": bytes_at(frame, l3, hl), "body": bytes_from(frame, l3 + hl)}
     )
