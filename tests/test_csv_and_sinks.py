@@ -149,3 +149,11 @@ def test_matrix_writer_rejects_large_labels(spark, sf001):
     vectors = jobs.packet_vectors(spark, sf001).limit(5).selectExpr("path", "pkt_idx", "300 as label", "vector", "0 as shard")
     with pytest.raises(Exception, match="0..255"):
         write_matrix_shards(vectors, fresh_path(spark, "shards-bad"))
+
+
+def test_matrix_writer_refuses_an_existing_target(spark, sf001):
+    target = fresh_path(spark, "shards-existing")
+    os.makedirs(target)
+    vectors = jobs.packet_vectors(spark, sf001).limit(3).withColumn("shard", sharding.shard_of(4))
+    with pytest.raises(FileExistsError):
+        write_matrix_shards(vectors, target)

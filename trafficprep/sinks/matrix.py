@@ -140,12 +140,16 @@ def write_matrix_shards(
     """Write one MAT file per non-empty shard of (shard, path, pkt_idx, label, vector) rows.
 
     ``partitioned=True`` says the rows are already hash-partitioned by ``shard`` (as
-    after ``repartition("shard")``), so no further shuffle is planned.  Runs the write
-    immediately.  The manifest (shard, file, num_rows) is saved as Parquet in
+    after ``repartition("shard")``), so no further shuffle is planned.  An existing
+    target is an error.  Runs the write immediately.  The manifest (shard, file, num_rows) is saved as Parquet in
     ``<directory>/_manifest`` and returned from there.
     """
+    import pyarrow.fs as pafs
+
     spark = sharded.sparkSession
     fs, base = _filesystem(directory)
+    if fs.get_file_info(base).type != pafs.FileType.NotFound:
+        raise FileExistsError(f"target {directory} already exists")
     fs.create_dir(base, recursive=True)
     grouped = sharded if partitioned else sharded.repartition("shard")
     ordered = grouped.sortWithinPartitions("shard", "path", "pkt_idx")
@@ -159,7 +163,10 @@ def write_matrix_shards(
 
 
 def _remove_own_temporaries(fs, base: str) -> None:
-    """Delete temporary files a killed task attempt of this write may have left behind."""
+    """Delete temporary files a killed task attempt of this write may have left behind.
+
+    The target folder was created by this write, so every temporary in it is its own.
+    """
     import pyarrow.fs as pafs
 
     for info in fs.get_file_info(pafs.FileSelector(base)):
