@@ -156,7 +156,11 @@ def first_packet(packets: DataFrame) -> DataFrame:
 
 
 def payload_lengths(packets: DataFrame, n: int = PAYLOAD_SEQ_LEN) -> DataFrame:
-    """(path, lengths): payload_len (NULL as 0) of the first ``n`` packets, unpadded."""
+    """(path, lengths): payload_len (NULL as 0) of the first ``n`` packets, unpadded.
+
+    The per-map-task limit that keeps hot flows cheap applies while ``n`` is within
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default).
+    """
     d = dedup(decode(packets).select("path", "pkt_idx", "payload_len"))
     if n <= 0:
         return d.select("path").distinct().withColumn("lengths", F.array().cast("array<int>"))
