@@ -8,7 +8,10 @@ its records in one pass and also reports files that cannot be read.
 Records in a pcap file carry no sync marker, so one file is read by one task; Spark
 spreads the files over tasks.  The splitter is a ``mapInArrow`` function that walks the
 record headers with ``struct`` and emits bounded Arrow batches, so a large capture never
-becomes one huge batch.
+becomes one huge output batch.  Its input batches hold whole files, so their size
+follows the scan's partitions (``spark.sql.files.maxPartitionBytes`` for a
+``binaryFile`` listing, row groups for a table); for captures too large to hold as one
+value, read the directory with the ``pcap`` data source (:mod:`pcap_source`) instead.
 """
 
 from __future__ import annotations
