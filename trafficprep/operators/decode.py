@@ -256,3 +256,63 @@ PACKET_DEDUP_SQL = """
 SELECT DISTINCT path, pkt_idx, ts_us, link_type, wire_len, frame
 FROM packets
 """
+
+
+def _duck_byte(o: str) -> str:
+    return f"(CASE WHEN ({o}) >= 0 AND n >= ({o}) + 1 THEN CAST('0x' || substr(x, 2 * ({o}) + 1, 2) AS INTEGER) END)"
+
+
+def _duck_u16(o: str) -> str:
+    return f"(CASE WHEN ({o}) >= 0 AND n >= ({o}) + 2 THEN CAST('0x' || substr(x, 2 * ({o}) + 1, 4) AS INTEGER) END)"
+
+
+def duckdb_decoded_packets() -> str:
+    """DuckDB SQL (a WITH clause) ending in view ``d``: distinct packets with their decoded
+    link, IP and transport fields and ``size``, following the same header rules."""
+    b, u = _duck_byte, _duck_u16
+    return f"""
+WITH p AS (SELECT DISTINCT path, pkt_idx, link_type, wire_len, frame FROM packets),
+h AS (SELECT path, pkt_idx, link_type, wire_len, hex(frame) AS x, octet_length(frame) AS n FROM p),
+l AS (
+    SELECT *, CASE WHEN link_type = 1
+        THEN length(regexp_extract(substr(x, 25, 124), '^((8100[0-9A-F]{{4}})*)', 1)) // 8 END AS tags
+    FROM h
+),
+v AS (
+    SELECT *,
+        CASE WHEN link_type = 1 THEN (CASE {u('12 + 4 * tags')} WHEN 2048 THEN 4 WHEN 34525 THEN 6 END)
+             WHEN link_type = 113 THEN (CASE {u('14')} WHEN 2048 THEN 4 WHEN 34525 THEN 6 END)
+             WHEN link_type = 101 THEN (CASE {b('0')} // 16 WHEN 4 THEN 4 WHEN 6 THEN 6 END) END AS ip_version,
+        CASE WHEN link_type = 1 THEN 14 + 4 * tags WHEN link_type = 113 THEN 16
+             WHEN link_type = 101 THEN 0 END AS l3
+    FROM l
+),
+ip AS (
+    SELECT *,
+        CASE WHEN ip_version = 4 THEN ({b('l3')} % 16) * 4 WHEN ip_version = 6 THEN 40 END AS ihl,
+        CASE WHEN ip_version = 4 THEN (CASE WHEN {u('l3 + 6')} % 8192 = 0 THEN {b('l3 + 9')} END)
+             WHEN ip_version = 6 THEN (CASE WHEN {b('l3 + 6')} = 0 THEN {b('l3 + 40')} ELSE {b('l3 + 6')} END)
+        END AS l4_proto,
+        CASE WHEN ip_version = 4 THEN l3 + ({b('l3')} % 16) * 4
+             WHEN ip_version = 6 THEN (CASE WHEN {b('l3 + 6')} = 0 THEN l3 + 40 + ({b('l3 + 41')} + 1) * 8 ELSE l3 + 40 END)
+        END AS l4
+    FROM v
+),
+tr AS (
+    SELECT *,
+        CASE WHEN l4_proto IN (6, 17) THEN {u('l4')} END AS src_port,
+        CASE WHEN l4_proto IN (6, 17) THEN {u('l4 + 2')} END AS dst_port,
+        CASE WHEN l4_proto = 6 THEN ({b('l4 + 12')} // 16) * 4 WHEN l4_proto = 17 THEN 8 END AS thl
+    FROM ip
+),
+d AS (
+    SELECT *,
+        CASE WHEN n >= l4 + thl THEN n - (l4 + thl) END AS payload_len,
+        greatest(n - CASE WHEN link_type = 1 THEN 14 WHEN link_type = 113 THEN 16
+                          WHEN link_type = 101 AND ip_version IS NOT NULL THEN coalesce(ihl, 0)
+                          ELSE 0 END, 0) AS size,
+        coalesce(l4_proto = 17 AND (src_port = 53 OR dst_port = 53), false) AS is_dns,
+        l4_proto IS NOT DISTINCT FROM 6 AND NOT coalesce(n >= l4 + thl AND n - (l4 + thl) > 0, false) AS empty_tcp
+    FROM tr
+)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficprep.operators.decode import FILTER_FIELDS, TCP, UDP, dedup, decoded
+from trafficprep.operators.decode import duckdb_decoded_packets as decoded_sql
 
 DNS_PORTS = (53,)
 
@@ -65,3 +66,12 @@ def keep_ip(packets: DataFrame) -> DataFrame:
 def relevant_packets(packets: DataFrame) -> DataFrame:
     """(path, pkt_idx, size) of every distinct relevant packet, whatever its flow's size."""
     return dedup(_filter_view(packets, "size").where(relevant()).select("path", "pkt_idx", "size"))
+
+
+# The filters stated in DuckDB SQL over the packets table, with the shared decoding CTE.
+DROP_DNS_SQL = decoded_sql() + "SELECT path, pkt_idx FROM d WHERE NOT is_dns"
+DROP_EMPTY_TCP_SQL = decoded_sql() + "SELECT path, pkt_idx FROM d WHERE NOT empty_tcp"
+KEEP_IP_SQL = decoded_sql() + "SELECT path, pkt_idx, ip_version FROM d WHERE ip_version IN (4, 6)"
+RELEVANT_PACKETS_SQL = decoded_sql() + (
+    "SELECT path, pkt_idx, size FROM d WHERE ip_version IN (4, 6) AND NOT is_dns AND NOT empty_tcp"
+)

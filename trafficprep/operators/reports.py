@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficprep.operators.decode import decode, dedup
+from trafficprep.operators.decode import duckdb_decoded_packets as decoded_sql
 from trafficprep.operators.filters import relevant, relevant_packets
 from trafficprep.operators.labels import with_label
 
@@ -111,3 +112,43 @@ def decode_coverage(packets: DataFrame) -> DataFrame:
         F.count(F.when(F.col("wire_len") > F.col("frame_len"), 1)).cast("bigint").alias("truncated"),
         F.count(F.when(F.col("wire_len").isNull(), 1)).cast("bigint").alias("wire_unknown"),
     )
+
+
+_RELEVANT = "ip_version IN (4, 6) AND NOT is_dns AND NOT empty_tcp"
+
+# Relevant packets per exact size, stated in DuckDB SQL.
+PACKET_SIZE_HISTOGRAM_SQL = decoded_sql() + f"""
+SELECT size, CAST(count(*) AS BIGINT) AS cnt FROM d WHERE {_RELEVANT} GROUP BY size
+"""
+
+# Packets, bytes, truncated and unknown-length packets per decode outcome, in DuckDB SQL.
+DECODE_COVERAGE_SQL = decoded_sql() + """
+SELECT link_type, ip_version, l4_proto,
+    CAST(count(*) AS BIGINT) AS packets,
+    CAST(sum(n) AS BIGINT) AS bytes,
+    CAST(count(*) FILTER (WHERE wire_len > n) AS BIGINT) AS truncated,
+    CAST(count(*) FILTER (WHERE wire_len IS NULL) AS BIGINT) AS wire_unknown
+FROM d GROUP BY link_type, ip_version, l4_proto
+"""
+
+# Paths naming no class, with distinct and relevant packet counts, in DuckDB SQL.
+UNKNOWN_LABEL_PATHS_SQL = decoded_sql() + f""",
+per_path AS (
+    SELECT path, CAST(count(*) AS BIGINT) AS num_packets,
+           CAST(count(*) FILTER (WHERE {_RELEVANT}) AS BIGINT) AS num_relevant
+    FROM d GROUP BY path
+)
+SELECT path, num_packets, num_relevant FROM per_path
+WHERE NOT EXISTS (SELECT 1 FROM traffic_classes c WHERE strpos(per_path.path, c.name) > 0)
+"""
+
+# Relevant packets and flows per last-match label (NULL for unlabelled), in DuckDB SQL.
+PACKET_CLASS_COUNTS_SQL = decoded_sql() + f""",
+labels AS (
+    SELECT p.path, max(c.label_id) AS label
+    FROM (SELECT DISTINCT path FROM d) p LEFT JOIN traffic_classes c ON strpos(p.path, c.name) > 0
+    GROUP BY p.path
+)
+SELECT l.label, CAST(count(*) AS BIGINT) AS num_packets, CAST(count(DISTINCT d.path) AS BIGINT) AS num_flows
+FROM d JOIN labels l USING (path) WHERE {_RELEVANT} GROUP BY l.label
+"""
