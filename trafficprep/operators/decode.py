@@ -271,8 +271,8 @@ def duckdb_decoded_packets() -> str:
     link, IP and transport fields and ``size``, following the same header rules."""
     b, u = _duck_byte, _duck_u16
     return f"""
-WITH p AS (SELECT DISTINCT path, pkt_idx, link_type, wire_len, frame FROM packets),
-h AS (SELECT path, pkt_idx, link_type, wire_len, hex(frame) AS x, octet_length(frame) AS n FROM p),
+WITH p AS (SELECT DISTINCT path, pkt_idx, ts_us, link_type, wire_len, frame FROM packets),
+h AS (SELECT path, pkt_idx, ts_us, link_type, wire_len, hex(frame) AS x, octet_length(frame) AS n FROM p),
 l AS (
     SELECT *, CASE WHEN link_type = 1
         THEN length(regexp_extract(substr(x, 25, 124), '^((8100[0-9A-F]{{4}})*)', 1)) // 8 END AS tags

@@ -191,3 +191,52 @@ FROM (SELECT DISTINCT path, pkt_idx FROM packets)
 GROUP BY path
 HAVING count(*) >= 10
 """
+
+
+def _duck_decoded() -> str:
+    from trafficprep.operators.decode import duckdb_decoded_packets
+
+    return duckdb_decoded_packets() + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY pkt_idx) AS rn,
+           lead(ts_us) OVER (PARTITION BY path ORDER BY pkt_idx) AS next_ts
+    FROM d
+)
+"""
+
+
+# First 30 sizes per path, zero-padded, stated in DuckDB SQL.
+SIZE_SEQUENCE_SQL = _duck_decoded() + """
+SELECT path, list_resize(list(size ORDER BY pkt_idx) FILTER (WHERE rn <= 30), 30, 0) AS sizes
+FROM ranked GROUP BY path
+"""
+
+# Gaps in seconds between the first 31 packets per path, zero-padded, in DuckDB SQL.
+INTER_ARRIVAL_SEQUENCE_SQL = _duck_decoded() + """
+SELECT path,
+    list_resize(
+        coalesce(list((next_ts - ts_us) / 1e6 ORDER BY pkt_idx) FILTER (WHERE rn <= 30 AND next_ts IS NOT NULL), []),
+        30, 0.0) AS gaps
+FROM ranked GROUP BY path
+"""
+
+# Payload lengths (NULL as 0) of the first 784 packets per path, in DuckDB SQL.
+PAYLOAD_LENGTH_SEQUENCE_SQL = _duck_decoded() + """
+SELECT path, list(coalesce(payload_len, 0) ORDER BY pkt_idx) FILTER (WHERE rn <= 784) AS lengths
+FROM ranked GROUP BY path
+"""
+
+# First 30 payload lengths per path, cut or zero-padded to exactly 30, in DuckDB SQL.
+FIXED_LENGTH_ARRAY_SQL = _duck_decoded() + """
+SELECT path, list_resize(list(coalesce(payload_len, 0) ORDER BY pkt_idx) FILTER (WHERE rn <= 30), 30, 0) AS arr
+FROM ranked GROUP BY path
+"""
+
+# Rank of each of the first 30 relevant packets per path, in DuckDB SQL.
+FIRST_N_PACKETS_SQL = _duck_decoded() + """
+, rel AS (
+    SELECT path, pkt_idx, row_number() OVER (PARTITION BY path ORDER BY pkt_idx) AS rank
+    FROM d WHERE ip_version IN (4, 6) AND NOT is_dns AND NOT empty_tcp
+)
+SELECT path, pkt_idx, CAST(rank AS INTEGER) AS rank FROM rel WHERE rank <= 30
+"""
