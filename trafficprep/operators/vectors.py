@@ -263,3 +263,48 @@ def csv_lines(vectors: DataFrame, length: int = VECTOR_LEN) -> DataFrame:
             yield pa.RecordBatch.from_arrays([array], names=["value"])
 
     return vectors.select("vector", "label").mapInArrow(format_lines, "value string")
+
+
+def _duck_mask(text: str, start: str, replacement: str) -> str:
+    """``text`` (hex) with ``replacement`` (hex) written from hex position ``start`` where
+    ``text`` has characters; a shorter ``text`` keeps its length."""
+    m = len(replacement)
+    avail = f"greatest(0, least({m}, length({text}) - ({start})))"
+    return (
+        f"(CASE WHEN length({text}) > ({start}) THEN left({text}, {start}) || "
+        f"left('{replacement}', {avail}) || substr({text}, ({start}) + {m + 1}) ELSE {text} END)"
+    )
+
+
+def _duck_vector_sql() -> str:
+    from trafficprep.operators.decode import duckdb_decoded_packets
+
+    v6 = ("00" * 15 + "01") * 2
+    header = "substr(x, 2 * l3 + 1, 2 * coalesce(ihl, 0))"
+    body = "substr(x, 2 * (l3 + coalesce(ihl, 0)) + 1)"
+    t = "(2 * (l4 - l3 - ihl))"
+    return duckdb_decoded_packets() + f""",
+parts AS (
+    SELECT path, pkt_idx, ip_version, l4_proto, l4, l3, ihl,
+        CASE WHEN ip_version = 4 THEN {_duck_mask(header, '24', '0' * 16)}
+             ELSE {_duck_mask(header, '16', v6)} END AS mh,
+        CASE WHEN l4_proto IN (6, 17) AND l4 IS NOT NULL THEN {_duck_mask(body, t, '0' * 8)} ELSE {body} END AS mb
+    FROM d WHERE ip_version IN (4, 6) AND NOT is_dns AND NOT empty_tcp
+),
+aligned AS (
+    SELECT path, pkt_idx, mh,
+        CASE WHEN l4_proto = 17 AND l4 IS NOT NULL THEN
+            (CASE WHEN length(substr(mb, {t} + 1)) >= 16
+                  THEN left(substr(mb, {t} + 1), 16) || repeat('0', 24) || substr(mb, {t} + 17)
+                  ELSE substr(mb, {t} + 1) END)
+        ELSE mb END AS ab
+    FROM parts
+)
+"""
+
+
+# Masked, UDP-aligned 1,500-byte vectors of relevant packets, stated in DuckDB SQL
+# (built on hex text, so it shares no byte handling with the Spark expressions).
+PACKET_BYTE_VECTOR_SQL = _duck_vector_sql() + """
+SELECT path, pkt_idx, from_hex(left(rpad(mh || ab, 3000, '0'), 3000)) AS vector FROM aligned
+"""
