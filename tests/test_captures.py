@@ -249,3 +249,37 @@ def test_stage_capture_dir_feeds_the_dataset_jobs(spark, built):
     assert sorted(r["path"][cut:] for r in staged.quarantine.collect()) == sorted(
         r["path"] for r in direct.quarantine.collect() if r["reason"] != "unreadable"
     )
+
+
+def test_binary_file_listing_matches_the_data_source(spark, built):
+    """A directory listed with ``binaryFile`` scans to the same packets as the data source.
+
+    ``binaryFile`` leaves out empty files and names starting with '_' or '.', so those
+    are compared without them.
+    """
+    import tempfile
+
+    from trafficprep.sources.pcap_source import register
+
+    _df, files = built
+    root = tempfile.mkdtemp(prefix="listing-")
+    for path, content in files.items():
+        if content is not None:
+            target = os.path.join(root, path.lstrip("/"))
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            open(target, "wb").write(content)
+    listing = cap.list_capture_dir(spark, root)
+    from_listing = cap.capture_scan(cap.capture_listing(listing)).collect()
+    register(spark)
+    from_source = spark.read.format("pcap").load(root).collect()
+
+    def norm(rows):
+        out = set()
+        for r in rows:
+            path = r["path"].split(root, 1)[1]
+            if not os.path.basename(path).startswith(("_", ".")):
+                out.add((path, r["pkt_idx"], bytes(r["frame"])))
+        return out
+
+    assert norm(from_listing) == norm(from_source)
+    assert norm(from_listing)

@@ -37,10 +37,6 @@ def u24(data: Column, pos: ColumnOrInt) -> Column:
     return uint(data, pos, 3)
 
 
-def u32(data: Column, pos: ColumnOrInt) -> Column:
-    return uint(data, pos, 4)
-
-
 def bytes_from(data: Column, pos: ColumnOrInt) -> Column:
     """All bytes from ``pos`` to the end (empty when ``pos`` is past the end)."""
     pos = _c(pos)
@@ -52,10 +48,6 @@ def bytes_at(data: Column, pos: ColumnOrInt, length: ColumnOrInt) -> Column:
     return F.substring(data, _c(pos) + 1, F.greatest(_c(length), F.lit(0)))
 
 
-def zero_bytes(n: int) -> Column:
-    return F.lit(bytes(n))
-
-
 def overwrite(data: Column, pos: ColumnOrInt, replacement: bytes) -> Column:
     """Replace the bytes at ``pos`` with ``replacement`` where they exist.
 
