@@ -65,3 +65,47 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert other == base
+
+
+field_texts = st.one_of(
+    st.sampled_from(["", "0", "-0.0", "+5", "-7", "1.5", ".5", "5.", "1e3", "1E-2", "NaN", "nan", "-inf",
+                     "Infinity", "+INF", " 3", "3 ", "0x1F", "1,0", "--1", "99999999999", "abc"]),
+    st.integers(-10**6, 10**6).map(str),
+    st.floats(allow_nan=False, allow_infinity=False, width=32).map(repr),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.lists(field_texts, min_size=90, max_size=96), st.booleans()), min_size=1, max_size=12))
+def test_flow_csv_lines_parse_like_the_rules(spark, lines):
+    """Generated flow CSV lines (made up for the test) against the plain-Python rules."""
+    from test_csv_and_sinks import DEC, SPECIAL, to_double, to_int
+    from trafficprep.sources.flowcsv import FLOW_CSV_COLUMNS, invalid_flow_lines, parse_flow_lines
+
+    header = ",".join(FLOW_CSV_COLUMNS)
+    rows = [("/f/part-0.csv", 1, header + "\r")]
+    for i, (fields, cr) in enumerate(lines):
+        text = ",".join(f.replace(",", "") for f in fields)
+        rows.append(("/f/part-0.csv", i + 2, text + ("\r" if cr else "")))
+    df = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    parsed = {r["line_no"]: r for r in parse_flow_lines(df).collect()}
+    invalid = {r["line_no"]: (r["column"], r["reason"]) for r in invalid_flow_lines(df).collect()}
+    for no, (_file, _n, line) in enumerate(rows[1:], start=2):
+        text = line[:-1] if line.endswith("\r") else line
+        if not text.strip():
+            assert no not in parsed
+            continue
+        values = dict(zip(FLOW_CSV_COLUMNS, text.split(",")))
+        g = parsed[no]
+        assert list(g["sizes"]) == [to_int(values.get(f"p_{i:05d}")) for i in range(1, 31)]
+        for a, b in zip(g["gaps"], [to_double(values.get(f"t_{i:05d}")) for i in range(1, 31)]):
+            assert (a is None and b is None) or (a != a and b != b) or a == b
+        assert g["num_bytes"] == (int(values["num_bytes"]) if values.get("num_bytes") and __import__("re").match(r"^[+-]?[0-9]+$", values["num_bytes"]) and abs(int(values["num_bytes"])) < 2**63 else None)
+        want = None
+        for c in FLOW_CSV_COLUMNS:
+            v = values.get(c)
+            why = "null" if not v else "not_finite" if SPECIAL.match(v) else None if DEC.match(v) else "not_numeric"
+            if why:
+                want = (c, why)
+                break
+        assert invalid.get(no) == want
