@@ -7,17 +7,26 @@ counts, decisions and digests instead of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficprep.llm.decontamination import find_benchmark_passages
 from trafficprep.llm.line_dedup import drop_repeated_lines
+from trafficprep.llm.packing import pack_documents
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def word_tokenizer() -> str:
+    """The JSON of the lower-case word tokenizer in the folder named by TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many repeated ones it loses, and a digest of the rest."""
     kept = drop_repeated_lines(_table(spark, tables_dir, "documents"), min_chars=40, min_docs=5)
@@ -35,3 +44,9 @@ def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per piece of a document: its tokens' checksum, and its place in a sequence of 2,048."""
+    packed = pack_documents(_table(spark, tables_dir, "documents"), word_tokenizer(), capacity=2048)
+    return packed.withColumnRenamed("id", "doc_id")
