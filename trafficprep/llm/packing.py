@@ -5,30 +5,42 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficprep.llm.bytetext import ranges
+from trafficprep.llm.bytetext import ranges, text_blocks
 from trafficprep.session import stage
 
 #: Texts are tokenised in blocks of about so many bytes.
 TOKEN_BLOCK_BYTES = 4 << 20
 #: Distinct words whose ids a task keeps at once.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 600_000
+
+#: Kinds of bytes; apostrophes and bytes beyond ASCII are of no kind.
+LETTER, DIGIT, MARK = 1, 2, 3
+KINDS = np.zeros(256, np.uint8)
+KINDS[:128] = MARK
+KINDS[65:91] = KINDS[97:123] = LETTER
+KINDS[48:58] = DIGIT
+KINDS[[10, 32, 39]] = 0
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 class WordEncoder:
-    """Token ids of texts for a tokenizer whose tokens never hold white space.
+    """Token ids of texts for a lower-case tokenizer that splits at white space.
 
-    Each distinct space-separated word goes through the tokenizer once, and texts are put
-    together from the words' ids.
+    The tokenizer must also part letters, digits and punctuation (contractions aside), so
+    that each such word can go through it alone. A word is encoded once, and texts are put
+    together from the ids of their words.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -36,6 +48,8 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._letters = Tokenizer(self._tokenizer.model)
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -44,18 +58,46 @@ class WordEncoder:
         self._ids = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter((i for e in encoded for i in e), np.uint32, int(sizes.sum()))
+        # ASCII letters need no normalising or splitting, which take most of the time.
+        plain = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
+        known = set(plain)
+        words = plain + [w for w in words if w not in known]
+        encoded = self._letters.encode_batch_fast(plain, add_special_tokens=False)
+        encoded += self._tokenizer.encode_batch_fast(words[len(plain) :], add_special_tokens=False)
+        lists = [e.ids for e in encoded]
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        ids = np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))
         self._index.update(zip(words, range(len(self._index), len(self._index) + len(words))))
         self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes) - sizes)
         self._sizes = np.append(self._sizes, sizes)
         self._ids = np.append(self._ids, ids)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and the number of words before each text."""
+        filled = (data != 32) & (data != 10)
+        starts = filled.copy()
+        starts[1:] &= ~filled[:-1]
+        raw = data.tobytes()
+        if not any(token in raw for token in self._special):
+            kind = KINDS[data]
+            digit, mark = kind == DIGIT, kind == MARK
+            cut = digit.copy()
+            cut[1:] |= digit[:-1] | (mark[1:] & (kind[:-1] == LETTER))
+            # After a letter of Latin-1, which takes two bytes
+            cut[2:] |= mark[2:] & (data[:-2] == 0xC3) & (data[1:-1] >= 0x80) & (data[1:-1] != 0x97) & (data[1:-1] != 0xB7)
+            starts |= cut & filled
+            data = LOWER[data]
+        begins = offsets[:-1][np.diff(offsets) > 0]
+        starts[begins] = filled[begins]
+        first = np.flatnonzero(starts)
+        ends = np.append(np.cumsum(filled)[first] - 1, np.count_nonzero(filled)).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(first), pa.py_buffer(ends), pa.py_buffer(data[filled]))
+        return words, np.searchsorted(first, offsets)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text in them."""
-        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
-        coded = words.flatten().dictionary_encode()
+        words, bounds = self._words(data, offsets)
+        coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self._index) > WORDS_KEPT:
             self._forget()
@@ -63,9 +105,13 @@ class WordEncoder:
             self._learn(new)
         at = np.fromiter(map(self._index.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         sizes = self._sizes[at]
-        before = np.concatenate(([0], np.cumsum(sizes)))
-        cuts = words.offsets.to_numpy().astype(np.int64)
-        return self._ids[ranges(self._starts[at], sizes)], before[cuts - cuts[0]]
+        return self._ids[ranges(self._starts[at], sizes)], np.concatenate(([0], np.cumsum(sizes)))[bounds]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that it keeps its words."""
+    return WordEncoder(tokenizer_json)
 
 
 def token_pieces(
@@ -80,15 +126,10 @@ def token_pieces(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         for batch in batches:
-            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-            row = 0
-            while row < batch.num_rows:
-                done = size[row - 1] if row else 0
-                stop = max(row + 1, int(np.searchsorted(size, done + TOKEN_BLOCK_BYTES, "right")))
-                yield _cut(batch.column(0), row, *encoder.encode(batch.column(1).slice(row, stop - row)), capacity, end_id)
-                row = stop
+            for row, _stop, data, offsets in text_blocks(batch.column(1), TOKEN_BLOCK_BYTES):
+                yield _cut(batch.column(0), row, *encoder.encode(data, offsets), capacity, end_id)
 
     return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, {_PIECES}")
 
