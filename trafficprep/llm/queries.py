@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trafficprep.llm.decontamination import find_benchmark_passages
 from trafficprep.llm.line_dedup import drop_repeated_lines
+from trafficprep.llm.near_dedup import near_duplicates
 from trafficprep.llm.packing import pack_documents
 
 
@@ -50,3 +51,12 @@ def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of a document: its tokens' checksum, and its place in a sequence of 2,048."""
     packed = pack_documents(_table(spark, tables_dir, "documents"), word_tokenizer(), capacity=2048)
     return packed.withColumnRenamed("id", "doc_id")
+
+
+def minhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the size of its set of three-word shingles, its group of near copies, and
+    whether it is the one kept of that group."""
+    groups = near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+    return groups.select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+    )
