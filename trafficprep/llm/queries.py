@@ -16,6 +16,7 @@ from trafficprep.llm.decontamination import find_benchmark_passages
 from trafficprep.llm.line_dedup import drop_repeated_lines
 from trafficprep.llm.near_dedup import near_duplicates
 from trafficprep.llm.packing import pack_documents
+from trafficprep.llm.substring_dedup import remove_repeated_strings
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,11 @@ def minhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
     )
+
+
+def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the bytes it loses to repeated 400-byte strings, and a digest of the rest."""
+    kept = remove_repeated_strings(_table(spark, tables_dir, "documents"), length=400, keep_first=False)
+    return kept.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
