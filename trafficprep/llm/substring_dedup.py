@@ -22,8 +22,10 @@ from trafficprep.session import stage
 
 #: Bytes of an anchor.
 ANCHOR = 32
-#: Blocks of one core that one suffix array takes; more are compared start by start.
+#: Blocks of one core that one suffix array takes; more are cut into finer blocks.
 MOST_BLOCKS = 256
+#: Starts of a fine block.
+FINE = 14
 #: Bytes that one suffix array covers, but for a core that needs more.
 SUFFIX_BYTES = 1 << 18
 
@@ -68,10 +70,11 @@ def _blocks(length: int):
                         batch.column(0).take(pa.array(text[first] + row)),
                         pa.array(begin - offsets[text[first]]),
                         pa.array(count),
+                        pa.array(near - begin),
                         pa.array(core.view(np.int64)),
                         pa.array(whole.view(np.int64)),
                     ],
-                    ["id", "start", "n", "core", "whole"],
+                    ["id", "start", "n", "lead", "core", "whole"],
                 )
 
     return run
@@ -128,10 +131,10 @@ def _segments(length: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(owner + row)),
-                        *[blocks.field(c) for c in ("start", "n", "core", "crowded")],
+                        *[blocks.field(c) for c in ("start", "n", "lead", "core", "crowded")],
                         pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(cuts), pa.py_buffer(body)]),
                     ],
-                    ["id", "start", "n", "tile", "crowded", "bytes"],
+                    ["id", "start", "n", "lead", "tile", "crowded", "bytes"],
                 )
 
     return run
@@ -172,21 +175,34 @@ def _suffix_matches(length: int, keep_first: bool):
     return run
 
 
-def _start_hashes(length: int):
-    """A hash of the string at every start of a block."""
+def _fine_blocks(length: int):
+    """Cut blocks of a crowded core into fine ones, with a hash of the string at each start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, stop, data, offsets in text_blocks(batch.column("bytes")):
+            for row, _stop, data, offsets in text_blocks(batch.column("bytes")):
                 count = np.diff(offsets) - length + 1
                 starts = ranges(offsets[:-1], count)
-                text = np.repeat(np.arange(stop - row), count)
-                place = starts - offsets[text] + batch.column("start").to_numpy()[row + text]
-                strings = span_hash(prefix_hash(data, BYTE_CODES), starts, starts + length)
-                at = pa.array(text + row)
+                text = np.repeat(np.arange(len(count)), count)
+                prefix = prefix_hash(data, BYTE_CODES)
+                near = (offsets[:-1] + batch.column("lead").to_numpy()[row : row + len(count)])[text]
+                zone = (near - starts) // FINE
+                fresh = np.ones(len(starts), bool)
+                fresh[1:] = (zone[1:] != zone[:-1]) | (text[1:] != text[:-1])
+                first = np.flatnonzero(fresh)
+                cuts = np.append(first, len(starts))
+                begin, size, near = starts[first], np.diff(cuts), near[first] - zone[first] * FINE
+                core = span_hash(prefix, near, near - FINE + 1 + length)
+                whole = span_hash(prefix, begin, begin + size - 1 + length)
+                strings = span_hash(prefix, starts, starts + length)
+                place = begin - offsets[text[first]] + batch.column("start").to_numpy()[row + text[first]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(at), pa.array(place), batch.column("tile").take(at), pa.array(strings.view(np.int64))],
-                    ["id", "start", "core", "string"],
+                    [
+                        batch.column("id").take(pa.array(text[first] + row)),
+                        *[pa.array(x) for x in (place, size, core.view(np.int64), whole.view(np.int64))],
+                        pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(strings.view(np.int64))),
+                    ],
+                    ["id", "start", "n", "core", "whole", "strings"],
                 )
 
     return run
@@ -234,6 +250,27 @@ def _runs_by_text(texts: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _settle(blocks: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+    """Settle blocks by hashes: return runs that repeat as a whole, and blocks left to compare.
+
+    A block whose core is unique is dropped. Of blocks with equal bytes, one stands for all; it
+    is left to compare if others have its core but not its bytes (``kinds`` of them in all).
+    """
+    shared = stage(blocks.groupBy("core").agg(F.count("*").alias("rows")).where("rows > 1").select("core"), "shared-cores")
+    blocks = stage(blocks.join(shared, "core"), "shared-blocks")
+    payload = [c for c in blocks.columns if c not in ("id", "start", "core", "whole")]
+    kinds = stage(
+        blocks.groupBy("core", "whole").agg(F.count("*").alias("rows"), F.min(F.struct("id", "start", *payload)).alias("first")),
+        "block-kinds",
+    )
+    again = stage(kinds.where("rows > 1").select("core", "whole", "first.id", "first.start").toDF("core", "whole", "id1", "start1"), "copied-blocks")
+    copies = blocks.join(again, ["core", "whole"])
+    if keep_first:
+        copies = copies.where((F.col("id") != F.col("id1")) | (F.col("start") != F.col("start1")))
+    several = stage(kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed-cores")
+    return copies.select("id", "start", "n"), kinds.join(several, "core").select("first.*", "core", "kinds")
+
+
 def remove_repeated_strings(
     docs: DataFrame, length: int = 400, keep_first: bool = True, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -251,24 +288,14 @@ def remove_repeated_strings(
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_field = f"id {texts.schema['id'].dataType.simpleString()}"
     blocks = stage(
-        texts.mapInArrow(_blocks(length), f"{id_field}, start long, n long, core long, whole long"), "string-blocks"
-    )
-    shared = stage(blocks.groupBy("core").agg(F.count("*").alias("rows")).where("rows > 1").select("core"), "shared-cores")
-    blocks = stage(blocks.join(shared, "core"), "shared-blocks")
-    kinds = stage(
-        blocks.groupBy("core", "whole").agg(F.count("*").alias("rows"), F.min(F.struct("id", "start", "n")).alias("first")),
-        "block-kinds",
+        texts.mapInArrow(_blocks(length), f"{id_field}, start long, n long, lead long, core long, whole long"), "string-blocks"
     )
-    copies = blocks.join(kinds.where("rows > 1").select("core", "whole", "first"), ["core", "whole"])
-    if keep_first:
-        copies = copies.where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-
-    several = stage(kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed-cores")
-    ends = kinds.join(several, "core").select("first.*", "core", (F.col("kinds") > MOST_BLOCKS).alias("crowded"))
+    copies, ends = _settle(blocks, keep_first)
+    ends = ends.withColumn("crowded", F.col("kinds") > MOST_BLOCKS).drop("kinds")
     segments = stage(
         _runs_by_text(texts, ends)
         .where(F.size("runs") > 0)
-        .mapInArrow(_segments(length), f"{id_field}, start long, n long, tile long, crowded boolean, bytes binary"),
+        .mapInArrow(_segments(length), f"{id_field}, start long, n long, lead long, tile long, crowded boolean, bytes binary"),
         "block-bytes",
     )
     run_type = f"{id_field}, start long, n long"
@@ -278,12 +305,25 @@ def remove_repeated_strings(
         .sortWithinPartitions("tile", "id", "start")
         .mapInArrow(_suffix_matches(length, keep_first), run_type)
     )
-    strings = segments.where("crowded").mapInArrow(_start_hashes(length), f"{id_field}, start long, core long, string long")
+    fine = stage(
+        segments.where("crowded").mapInArrow(
+            _fine_blocks(length), f"{run_type}, core long, whole long, strings array<long>"
+        ),
+        "fine-blocks",
+    )
+    fine_copies, fine_ends = _settle(fine, keep_first)
+    strings = fine_ends.select("id", "start", "core", F.posexplode("strings").alias("step", "string")).select(
+        "id", (F.col("start") + F.col("step")).alias("start"), "core", "string"
+    )
     counted = strings.groupBy("core", "string").agg(F.count("*").alias("rows"), F.min(F.struct("id", "start")).alias("first"))
-    crowded = strings.join(stage(counted.where("rows > 1"), "crowded-strings"), ["core", "string"])
+    singles = strings.join(stage(counted.where("rows > 1"), "repeated-strings"), ["core", "string"])
     if keep_first:
-        crowded = crowded.where(F.struct("id", "start") != F.col("first"))
-    runs = copies.select("id", "start", "n").unionByName(matched).unionByName(crowded.select("id", "start", F.lit(1).cast("long").alias("n")))
+        singles = singles.where(F.struct("id", "start") != F.col("first"))
+    runs = (
+        copies.unionByName(matched)
+        .unionByName(fine_copies)
+        .unionByName(singles.select("id", "start", F.lit(1).cast("long").alias("n")))
+    )
     return _runs_by_text(texts, runs).mapInArrow(
         _cut(length), f"{id_field}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
