@@ -9,8 +9,12 @@ from trafficprep.session import stage
 
 
 def _least(edges: DataFrame) -> DataFrame:
-    """For each node u of (u, v) edges, the least of itself and its neighbours."""
-    return edges.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    """For each node u of (u, v) edges, the least of itself and its neighbours.
+
+    It is written first, so that the join with it can split a node with very many edges.
+    """
+    low = edges.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    return stage(low, "component-minima")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
