@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficprep.session import stage
+
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -34,20 +36,21 @@ def drop_repeated_lines(
     empty line and comes back empty. Rows that share an id count as one document; null
     ids are never counted, so a line is not dropped for their sake, but do lose lines.
 
-    Only hashes and positions of lines cross the shuffle that counts them. A line that
-    a large share of documents holds is counted by partial sums.
+    Only hashes and positions of lines are written and shuffled to count them. A line that
+    a large share of documents holds is counted by partial sums, and joins can split it.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("body"), text.alias("text"))
     lines = rows.select("id", "body", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     keys = lines.select("id", "body", "pos", line_key(F.col("line")).alias("key")).where(F.char_length("key") >= min_chars)
     h1, h2 = _hashes(F.col("key"))
-    keys = keys.select("id", "body", "pos", h1.alias("h1"), h2.alias("h2"))
-    repeated = (
+    keys = stage(keys.select("id", "body", "pos", h1.alias("h1"), h2.alias("h2")), "line-keys")
+    repeated = stage(
         keys.groupBy("h1", "h2")
         .agg(F.count_distinct("id").alias("n_docs"), F.max("id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
-        .select("h1", "h2", "keeper")
+        .select("h1", "h2", "keeper"),
+        "repeated-lines",
     )
     dropped = (
         keys.join(repeated, ["h1", "h2"])
