@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficprep.llm.decontamination import find_benchmark_passages
 from trafficprep.llm.line_dedup import drop_repeated_lines
 from trafficprep.llm.near_dedup import near_duplicates
 from trafficprep.llm.packing import pack_documents
+from trafficprep.llm.quality import score_quality
 from trafficprep.llm.substring_dedup import remove_repeated_strings
+from trafficprep.llm.toxicity import score_toxicity
+from trafficprep.llm.vector_dedup import link_similar_vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +72,38 @@ def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def _training_labels(labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
+    """The labels a model may learn from: all but those of the held-out fold of ids."""
+    return labels.where(_fold(folds) != held_out).select("doc_id", label)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the probability of good quality, learned on four folds of five."""
+    labels = _training_labels(_table(spark, tables_dir, "labels"), "quality", 5, 0)
+    scores = score_quality(_table(spark, tables_dir, "documents"), labels, "quality").withColumnRenamed("id", "doc_id")
+    return scores.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def toxicity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the probability of toxic text, learned on two folds of three."""
+    labels = _training_labels(_table(spark, tables_dir, "labels"), "toxic", 3, 1)
+    scores = score_toxicity(_table(spark, tables_dir, "documents"), labels, "toxic").withColumnRenamed("id", "doc_id")
+    return scores.select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def embedding_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: how many others of its label it nearly equals, its group, and whether it stays."""
+    linked = link_similar_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.93)
+    return linked.select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+    )
