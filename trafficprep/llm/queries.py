@@ -83,10 +83,14 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality labels to learn from; those of every fifth id, by checksum, are held out."""
+    return _training_labels(_table(spark, tables_dir, "labels"), "quality", 5, 0)
+
+
 def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the probability of good quality, learned on four folds of five."""
-    labels = _training_labels(_table(spark, tables_dir, "labels"), "quality", 5, 0)
-    scores = score_quality(_table(spark, tables_dir, "documents"), labels, "quality").withColumnRenamed("id", "doc_id")
+    scores = score_quality(_table(spark, tables_dir, "documents"), quality_labels(spark, tables_dir), "quality").withColumnRenamed("id", "doc_id")
     return scores.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
