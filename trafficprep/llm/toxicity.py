@@ -21,7 +21,7 @@ STEP = 52
 ORDINARY_BYTES = 16384
 PASSAGE = 2000
 #: Letters of a word's beginning that may tell toxic text from other text.
-SHORTEST, LONGEST = 4, 12
+SHORTEST, LONGEST = 4, 6
 #: A beginning tells if so large a share of toxic texts has it, and so many times the other share.
 LEAST_SHARE = 0.02
 LEAST_LIFT = 20
@@ -102,7 +102,7 @@ def _lengths(compressor: zstandard.ZstdCompressor, data: bytes, windows: np.ndar
 
 
 def _signals(ordinary: bytes, toxic: bytes):
-    """Per text: bytes that the toxic dictionary saves over the ordinary one, by length."""
+    """Per text: bytes, beyond one a window, that the toxic dictionary saves, by length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Both end at the same distance from the window, so only matches make a difference.
@@ -118,7 +118,7 @@ def _signals(ordinary: bytes, toxic: bytes):
                     windows = np.stack((starts, np.minimum(WINDOW, offsets[1:][text] - starts)), 1).astype(np.uint64)
                     folded = FOLDED[data].tobytes()
                     gain = _lengths(plain, folded, windows) - _lengths(marked, folded, windows)
-                    saved = np.bincount(text, np.maximum(gain, 0), len(sizes))
+                    saved = np.bincount(text, np.maximum(gain - 1, 0), len(sizes))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, stop - row), pa.array(1000 * saved / (sizes + 200))], ["id", "signal"]
                 )
