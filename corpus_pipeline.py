@@ -23,6 +23,9 @@ LEAST_QUALITY = 0.3
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ids aren't listed. The list is written first: while it is small,
+    Spark then sends it to the documents instead of shuffling their texts."""
+    ids = stage(ids.select("id"), "left-out-ids")
     return docs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
@@ -43,10 +46,11 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
     groups = stage(near_duplicates(docs, shingle_words=5, percent=80), "near-copies")
-    single = _without(docs, groups.where("id <> component_id"))
-    repeated = stage(groups.where("id is not null").groupBy("id").count().where("count > 1"), "repeated-ids")
-    again = single.join(repeated.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _without(single, repeated).unionByName(again.select(docs.columns))
+    repeated = stage(groups.where("id is not null").groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    single = _without(docs, groups.where("id <> component_id").select("id").unionByName(repeated))
+    kept = stage(repeated.join(groups.where("id = component_id"), "id", "left_semi"), "kept-repeated-ids")
+    again = docs.join(kept.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(again.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
