@@ -23,7 +23,7 @@ def decode(frame: bytes, link_type: int) -> dict:
     ver = l3 = None
     if link_type == 1:
         off = 12
-        while _u(frame, off, 2) == 0x8100 and (off - 12) // 4 < 15:
+        while _u(frame, off, 2) == 0x8100:
             off += 4
         t = _u(frame, off, 2)
         l3 = off + 2

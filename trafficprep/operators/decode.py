@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trafficprep.functions.cache import per_session
 from trafficprep.functions.binary import (
+    bytes_from,
     ipv4_text,
     ipv6_compress,
     ipv6_groups,
@@ -30,16 +31,12 @@ from trafficprep.functions.binary import (
 ETHERNET, RAW_IP, OTHER_LINK, LINUX_COOKED = 1, 101, 105, 113
 TCP, UDP = 6, 17
 
-# Largest VLAN tag stack looked at when locating the Ethernet payload.
-_MAX_VLAN_TAGS = 15
-
 KEY = ["path", "pkt_idx"]
 
 
 def _vlan_tags(frame: Column) -> Column:
     """Number of stacked 802.1Q tags; the pattern is only matched on tagged frames."""
-    window = F.hex(F.substring(frame, 13, 4 * _MAX_VLAN_TAGS + 2))
-    run = F.regexp_extract(window, r"^((8100[0-9A-F]{4})*)", 1)
+    run = F.regexp_extract(F.hex(bytes_from(frame, F.lit(12))), r"^((?:8100[0-9A-F]{4})*+)", 1)
     tagged = u16(frame, 12) == 0x8100
     return F.when(tagged, (F.length(run) / 8).cast("int")).otherwise(F.lit(0))
 
@@ -275,7 +272,7 @@ WITH p AS (SELECT DISTINCT path, pkt_idx, ts_us, link_type, wire_len, frame FROM
 h AS (SELECT path, pkt_idx, ts_us, link_type, wire_len, hex(frame) AS x, octet_length(frame) AS n FROM p),
 l AS (
     SELECT *, CASE WHEN link_type = 1
-        THEN length(regexp_extract(substr(x, 25, 124), '^((8100[0-9A-F]{{4}})*)', 1)) // 8 END AS tags
+        THEN length(regexp_extract(substr(x, 25), '^((8100[0-9A-F]{{4}})*)', 1)) // 8 END AS tags
     FROM h
 ),
 v AS (
