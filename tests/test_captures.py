@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from trafficprep import jobs
+from trafficprep.plans import ingest
 from trafficprep.plans.ingest import ingest_captures, read_quarantine
 from trafficprep.session import fresh_path
 from trafficprep.sources import captures as cap
@@ -173,6 +174,28 @@ def test_ingest_is_restartable_and_incremental(spark, built):
     assert ingest_captures(df, root).count() == direct
 
 
+@pytest.mark.parametrize("stopped_at", ["before", "after"])
+def test_a_batch_stopped_while_publishing_is_added_once(spark, built, monkeypatch, stopped_at):
+    df, _ = built
+    root = fresh_path(spark, "ingest-stopped")
+    publish = ingest._rename
+
+    def stop(*args):
+        if stopped_at == "after":
+            publish(*args)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "_rename", stop)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.ingest_batch(df, root, "one")
+    ingest.ingest_batch(df, root, "one")
+    ingest.ingest_batch(df, root, "two")
+    keys = [tuple(r) for r in ingest.read_packets(spark, root).select("path", "pkt_idx").collect()]
+    assert len(keys) == len(set(keys)) == cap.capture_scan(cap.capture_listing(df)).count()
+    assert read_quarantine(spark, root).count() > 0
+
+
 def test_inventory_matches_scan(spark, built):
     df, files = built
     inv = {r["path"]: r for r in cap.capture_inventory(df).collect()}
