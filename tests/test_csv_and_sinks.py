@@ -11,9 +11,11 @@ import pytest
 
 from trafficprep import jobs
 from trafficprep.operators import sharding
+from trafficprep.operators.vectors import packet_vectors
 from trafficprep.session import fresh_path
 from trafficprep.sinks import csv as csvsink
 from trafficprep.sinks.matrix import read_mat_uint8, write_matrix_shards
+from trafficprep.sources import tables
 from trafficprep.sources.flowcsv import FLOW_CSV_COLUMNS
 
 INT = re.compile(r"^[+-]?[0-9]+$")
@@ -137,6 +139,36 @@ def test_matrix_shards_round_trip(spark, sf001):
     assert not [f for f in os.listdir(target) if ".tmp-" in f]
 
 
+def test_shards_hold_every_packet_whatever_the_number_of_classes(spark, sf001):
+    classes = tables.traffic_classes(spark, sf001)
+    unused = spark.range(1000, 1300).selectExpr("int(id) as label_id", "concat('no such class ', id) as name")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        vectors = packet_vectors(tables.packets(spark, sf001), classes.unionByName(unused))
+        target = fresh_path(spark, "shards-many-classes")
+        write_matrix_shards(vectors.withColumn("shard", sharding.shard_of(8)), target)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    files = [f for f in os.listdir(target) if f.endswith(".mat")]
+    held = [bytes(row) for f in files for row in read_mat_uint8(open(os.path.join(target, f), "rb").read())[1]]
+    expected = [bytes(r["vector"]) + bytes([r["label"]]) for r in jobs.packet_vectors(spark, sf001).collect()]
+    assert sorted(held) == sorted(expected)
+
+
+def test_matrix_writer_checks_sizes_and_labels_first(spark):
+    rows = spark.range(10).selectExpr("'p' as path", "id as pkt_idx", "1 as label", "cast('abcd' as binary) as vector", "0 as shard")
+    target = fresh_path(spark, "shards-too-large")
+    with pytest.raises(ValueError, match="at least 6 evenly"):
+        write_matrix_shards(rows, target, width=4, max_matrix_bytes=19)
+    assert not os.path.exists(target)
+    with pytest.raises(Exception, match="without a label"):
+        write_matrix_shards(rows.selectExpr("path", "pkt_idx", "int(null) as label", "vector", "shard"), target, width=4)
+
+
 def test_sharding_is_repeatable_and_in_range(spark, sf001):
     a = {(r[0], r[1]): r[2] for r in jobs.random_sharding(spark, sf001).collect()}
     b = {(r[0], r[1]): r[2] for r in jobs.random_sharding(spark, sf001).collect()}

@@ -5,6 +5,7 @@ All frames and paths here are made up for the tests.
 
 import pytest
 
+from trafficprep.operators import decode as dec
 from trafficprep.operators import filters as flt
 from trafficprep.operators import labels as lab
 from trafficprep.operators import tls
@@ -98,8 +99,7 @@ def _classes(spark):
     return spark.createDataFrame(list(enumerate(names)), "label_id int, name string")
 
 
-@pytest.mark.parametrize("limit", [256, 0])
-def test_labels_last_and_longest(spark, limit):
+def test_labels_last_and_longest(spark):
     classes = _classes(spark)
     cases = {
         "/d/ChatLite_1.pcap": (0, 0),
@@ -112,12 +112,21 @@ def test_labels_last_and_longest(spark, limit):
         "/d/x, y z/none.pcap": (None, None),
     }
     paths = spark.createDataFrame([(p,) for p in cases], "path string")
-    last = {r["path"]: r["label"] for r in lab.with_label(paths, classes, literal_limit=limit).collect()}
-    longest = {r["path"]: r["label"] for r in lab.with_label(paths, classes, longest=True, literal_limit=limit).collect()}
+    last = {r["path"]: r["label"] for r in lab.with_label(paths, classes).collect()}
+    longest = {r["path"]: r["label"] for r in lab.with_label(paths, classes, longest=True).collect()}
     assert last == {p: v[0] for p, v in cases.items()}
     assert longest == {p: v[1] for p, v in cases.items()}
 
 
+def test_every_stacked_vlan_tag_is_skipped(spark):
+    plain = h(GOLDEN["tcp4"][0])
+    frames = [plain[:12] + bytes.fromhex("81000001") * n + plain[12:] for n in (0, 1, 15, 16, 300, 5000)]
+    rows = [("/d/tagged.pcap", i, i, 1, None, f) for i, f in enumerate(frames)]
+    packets = spark.createDataFrame(rows, SCHEMA)
+    ports = {(r["ip_version"], r["src_port"], r["dst_port"]) for r in dec.packet_decode(packets).collect()}
+    assert len(ports) == 1 and None not in next(iter(ports))
+
+
 def test_unknown_label_fails_only_for_kept_flows(spark):
     classes = _classes(spark)
     frame = h(GOLDEN["tcp4"][0])

@@ -22,7 +22,7 @@ from trafficprep.operators import tls
 from trafficprep.operators import vectors as vec
 from trafficprep.plans import datasets
 from trafficprep.plans.ingest import ingest_captures
-from trafficprep.session import fresh_path
+from trafficprep.session import fresh_path, stage
 from trafficprep.sinks import csv as csvsink
 from trafficprep.sinks.matrix import write_matrix_shards
 from trafficprep.sources import captures as cap
@@ -253,8 +253,8 @@ def random_sharding(spark, d):
 
 
 def matrix_shard_sink(spark, d):
-    sharded = vec.sharded_packet_vectors(_packets(spark, d), _classes(spark, d), shd.shard_of())
-    return write_matrix_shards(sharded, fresh_path(spark, "shards"), partitioned=True)
+    vectors = packet_vectors(spark, d).withColumn("shard", shd.shard_of())
+    return write_matrix_shards(stage(vectors, "shard-vectors"), fresh_path(spark, "shards"))
 
 
 # --- saved flow CSV ---------------------------------------------------------------

@@ -5,11 +5,8 @@ case-sensitive substring.  By default the largest matching ``label_id`` wins (th
 name in vocabulary order), so a name that is a substring of a later name is hidden by
 it.  ``longest`` picks the longest matching name instead, ties going to the larger id.
 
-The vocabulary is a small dimension table.  Up to ``literal_limit`` names are read
-once (a bounded, checked collect) and inlined as one ``greatest`` expression, which
-runs in generated code next to the scan.  Larger vocabularies use an exact, fully
-distributed plan: every substring of each distinct path with a length some name has
-is equi-joined to the names.
+The vocabulary is a small dimension table.  Its names are read once and inlined as one
+expression beside the scan, so labelling never moves a row to another partition.
 """
 
 from __future__ import annotations
@@ -17,14 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LITERAL_LIMIT = 256
 
-
-def _vocabulary(classes: DataFrame, limit: int) -> list[tuple[int, str]] | None:
-    rows = classes.select("label_id", "name").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [(int(r["label_id"]), r["name"]) for r in rows if r["name"] is not None]
+def _vocabulary(classes: DataFrame) -> list[tuple[int, str]]:
+    rows = classes.select("label_id", "name").where(F.col("name").isNotNull()).collect()
+    return [(int(r["label_id"]), r["name"]) for r in rows]
 
 
 def _literal_label(path: Column, vocab: list[tuple[int, str]], longest: bool) -> Column:
@@ -41,40 +34,9 @@ def _literal_label(path: Column, vocab: list[tuple[int, str]], longest: bool) ->
     return (hits[0] if len(hits) == 1 else F.greatest(*hits)).cast("int")
 
 
-def _joined_labels(paths: DataFrame, classes: DataFrame, longest: bool) -> DataFrame:
-    """(path, label) by equi-joining path substrings to names; exact for any vocabulary size."""
-    names = classes.select("label_id", "name").where(F.col("name").isNotNull())
-    lengths = [
-        r["n"]
-        for r in names.select(F.length("name").alias("n")).distinct().where("n > 0").collect()
-    ]
-    if not lengths:
-        return paths.select("path", F.lit(None).cast("int").alias("label"))
-    p = F.col("path")
-
-    def substrings_of_length(n: int) -> Column:
-        starts = F.when(F.length(p) >= n, F.sequence(F.lit(1), F.length(p) - n + 1)).otherwise(
-            F.array().cast("array<int>")
-        )
-        return F.transform(starts, lambda s: F.substring(p, s, F.lit(n)))
-
-    subs = F.flatten(F.array(*[substrings_of_length(n) for n in lengths]))
-    candidates = paths.select("path", F.explode(F.array_distinct(subs)).alias("name"))
-    hits = candidates.join(names, "name")
-    order = F.struct(F.length("name"), F.col("label_id")) if longest else F.col("label_id")
-    best = hits.groupBy("path").agg(F.max_by("label_id", order).alias("label"))
-    return paths.join(best, "path", "left").select("path", F.col("label").cast("int"))
-
-
-def with_label(
-    df: DataFrame, classes: DataFrame, longest: bool = False, literal_limit: int = LITERAL_LIMIT
-) -> DataFrame:
+def with_label(df: DataFrame, classes: DataFrame, longest: bool = False) -> DataFrame:
     """Add ``label`` (NULL when no class name occurs in ``path``)."""
-    vocab = _vocabulary(classes, literal_limit)
-    if vocab is not None:
-        return df.withColumn("label", _literal_label(F.col("path"), vocab, longest))
-    labels = _joined_labels(df.select("path").distinct(), classes, longest)
-    return df.join(labels, "path", "left")
+    return df.withColumn("label", _literal_label(F.col("path"), _vocabulary(classes), longest))
 
 
 def require_label(df: DataFrame, guard: Column | None = None) -> DataFrame:
@@ -91,9 +53,9 @@ def require_label(df: DataFrame, guard: Column | None = None) -> DataFrame:
     return df.withColumn("label", F.when(missing, F.raise_error(message).cast("int")).otherwise(F.col("label")))
 
 
-def label_from_path(packets: DataFrame, classes: DataFrame, longest: bool = False, literal_limit: int = LITERAL_LIMIT) -> DataFrame:
+def label_from_path(packets: DataFrame, classes: DataFrame, longest: bool = False) -> DataFrame:
     """One row per distinct path of ``packets`` with its label."""
-    return with_label(packets.select("path").distinct(), classes, longest, literal_limit)
+    return with_label(packets.select("path").distinct(), classes, longest)
 
 
 # Last-match labels of distinct packet paths, stated in DuckDB SQL.

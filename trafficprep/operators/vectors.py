@@ -115,19 +115,6 @@ def relevant_slim(packets: DataFrame) -> DataFrame:
     return _slim(packets, relevant())
 
 
-def sharded_packet_vectors(packets: DataFrame, classes: DataFrame, shard: Column) -> DataFrame:
-    """(shard, path, pkt_idx, label, vector), hash-partitioned by ``shard``.
-
-    ``shard`` must be a function of (path, pkt_idx), so repeated rows land in the same
-    partition: one shuffle both removes them and groups the rows of each shard.
-    """
-    view = decoded(packets, *_SLIM, *FILTER_FIELDS)
-    rel = view.where(relevant()).select(*_SLIM).withColumn("shard", shard)
-    distinct = rel.repartition("shard").dropDuplicates(["shard", "path", "pkt_idx"])
-    v = require_label(with_label(check_vector(with_vector(distinct)), classes))
-    return v.select("shard", "path", "pkt_idx", "label", "vector")
-
-
 def packet_byte_vector(packets: DataFrame, mask_ip: bool = True, mask_port: bool = True) -> DataFrame:
     return with_vector(relevant_slim(packets), mask_ip, mask_port).select("path", "pkt_idx", "vector")
 

@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from trafficprep.operators import reports
 from trafficprep.operators.flows import flow_features
 from trafficprep.operators.sharding import NUM_SHARDS, shard_of
-from trafficprep.operators.vectors import csv_lines, packet_vectors, sharded_packet_vectors
+from trafficprep.operators.vectors import csv_lines, packet_vectors
 from trafficprep.plans.staging import StagedCaptures, stage_captures
+from trafficprep.session import stage
 from trafficprep.sinks.csv import (
     read_flow_csv,
     read_single_csv,
@@ -66,7 +67,7 @@ def flow_dataset(files: DataFrame, classes: DataFrame, target: str, staged: Stag
 def packet_dataset_csv(files: DataFrame, classes: DataFrame, target: str, staged: StagedCaptures | None = None) -> JobResult:
     """Capture directory to masked 1,500-byte vectors and labels, written as one 1,501-column CSV."""
     staged = staged or stage_captures(files)
-    vectors = packet_vectors(staged.packets, classes)
+    vectors = stage(packet_vectors(staged.packets, classes), "packet-vectors")
     # The compact binary vectors cross the shuffle into the single writing task, which
     # formats the header and the lines in order and writes them as one text file.
     write_csv_lines(csv_lines(vectors.select("vector", "label").repartition(1)), target)
@@ -83,8 +84,9 @@ def packet_dataset_shards(
 ) -> JobResult:
     """Capture directory to masked, labelled vectors in seeded shards of uint8 MAT files."""
     staged = staged or stage_captures(files)
-    vectors = sharded_packet_vectors(staged.packets, classes, shard_of(num_shards, seed))
-    write_matrix_shards(vectors, target, partitioned=True)
+    vectors = packet_vectors(staged.packets, classes).withColumn("shard", shard_of(num_shards, seed))
+    vectors = stage(vectors, "shard-vectors")
+    write_matrix_shards(vectors, target)
     return JobResult(vectors.select("shard", "label", "vector"), staged.quarantine, target)
 
 

@@ -2,9 +2,10 @@
 
 Each non-empty shard becomes ``part_NNNNN.mat`` holding one variable ``packets``: a
 ``uint8`` matrix with one row per packet, its vector bytes and then its label.  MAT
-files store matrices column-major, so a shard is assembled in memory before it is
-written; the writer refuses shards above ``max_shard_bytes`` (the format itself stops
-at 4 GiB per variable) and asks for more shards instead.
+files store matrices column-major, so a task holds the rows of one shard and writes them
+a few columns at a time.  The format stops at 4 GiB per variable: the rows of every shard
+are counted before anything is written, and a shard that cannot fit is an error that names
+a sufficient number of shards.
 
 Rows are hash-partitioned by shard and sorted by (shard, path, pkt_idx), so every shard
 is written by exactly one task, its rows come in a fixed order, and a retried task
@@ -18,6 +19,7 @@ import struct
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST_SCHEMA = T.StructType(
@@ -28,7 +30,9 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
-MAX_SHARD_BYTES = 1 << 30
+# Largest matrix of one variable, leaving room for the elements that describe it.
+MAX_MATRIX_BYTES = (1 << 32) - 1024
+_COLUMNS_AT_ONCE = 64
 _TMP_MARK = ".tmp-"
 
 # MAT-file Level 5 data type and array class codes used here.
@@ -68,37 +72,41 @@ def _filesystem(directory: str):
     return pafs.LocalFileSystem(), directory
 
 
-def _writer(directory: str, width: int, max_shard_bytes: int):
+def _writer(directory: str, width: int):
     def write(batches):
         import numpy as np
         import pyarrow as pa
 
         fs, base = _filesystem(directory)
         written = {"shard": [], "file": [], "num_rows": []}
-        current, blocks, held = None, [], 0
+        current, blocks = None, []
 
         def finish():
-            nonlocal blocks, held
+            nonlocal blocks
             if current is None or not blocks:
                 return
-            matrix = np.concatenate(blocks)
+            rows = sum(len(b) for b in blocks)
             final = f"{base}/{shard_file_name(current)}"
             tmp = f"{final}{_TMP_MARK}{uuid.uuid4().hex}"
             with fs.open_output_stream(tmp) as out:
-                out.write(mat_file_bytes_header("packets", matrix.shape[0], matrix.shape[1]))
-                out.write(np.asfortranarray(matrix).tobytes(order="F"))
-                out.write(bytes(_pad8(matrix.size)))
+                out.write(mat_file_bytes_header("packets", rows, width + 1))
+                for left in range(0, width + 1, _COLUMNS_AT_ONCE):
+                    columns = [b[:, left : left + _COLUMNS_AT_ONCE].T for b in blocks]
+                    out.write(np.concatenate(columns, axis=1).tobytes())
+                out.write(bytes(_pad8(rows * (width + 1))))
             fs.move(tmp, final)
             written["shard"].append(int(current))
             written["file"].append(shard_file_name(current))
-            written["num_rows"].append(int(matrix.shape[0]))
-            blocks, held = [], 0
+            written["num_rows"].append(rows)
+            blocks = []
 
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
             shards = batch.column("shard").to_numpy(zero_copy_only=False)
+            if batch.column("label").null_count:
+                raise ValueError("a row without a label cannot be stored in a uint8 matrix")
             labels = batch.column("label").to_numpy(zero_copy_only=False)
             if np.any((labels < 0) | (labels > 255)):
                 raise ValueError("label outside 0..255 cannot be stored in a uint8 matrix")
@@ -117,11 +125,6 @@ def _writer(directory: str, width: int, max_shard_bytes: int):
                     finish()
                     current = shard
                 blocks.append(rows[seg[0] : seg[-1] + 1])
-                held += len(seg) * (width + 1)
-                if held > max_shard_bytes:
-                    raise ValueError(
-                        f"shard {shard} exceeds {max_shard_bytes} bytes; use more shards"
-                    )
         finish()
         yield pa.RecordBatch.from_pydict(
             written, schema=pa.schema([("shard", pa.int32()), ("file", pa.string()), ("num_rows", pa.int64())])
@@ -130,19 +133,31 @@ def _writer(directory: str, width: int, max_shard_bytes: int):
     return write
 
 
+def _check_shard_sizes(sharded: DataFrame, width: int, max_matrix_bytes: int) -> None:
+    counts = sharded.groupBy("shard").count()
+    largest, total = counts.agg(F.max("count"), F.sum("count")).first()
+    fitting = max_matrix_bytes // (width + 1)
+    if (largest or 0) > fitting:
+        enough = -(-total * 5 // (4 * max(fitting, 1))) + 1
+        raise ValueError(
+            f"a shard of {largest} rows exceeds the {fitting} rows a matrix file can hold; "
+            f"use at least {enough} evenly filled shards"
+        )
+
+
 def write_matrix_shards(
     sharded: DataFrame,
     directory: str,
     width: int = 1500,
-    max_shard_bytes: int = MAX_SHARD_BYTES,
-    partitioned: bool = False,
+    max_matrix_bytes: int = MAX_MATRIX_BYTES,
 ) -> DataFrame:
     """Write one MAT file per non-empty shard of (shard, path, pkt_idx, label, vector) rows.
 
-    ``partitioned=True`` says the rows are already hash-partitioned by ``shard`` (as
-    after ``repartition("shard")``), so no further shuffle is planned.  An existing
-    target is an error.  Runs the write immediately.  The manifest (shard, file, num_rows) is saved as Parquet in
-    ``<directory>/_manifest`` and returned from there.
+    An existing target, a row without a label and a shard that would exceed
+    ``max_matrix_bytes`` are errors.  Runs the write immediately and reads ``sharded``
+    twice (first the shard numbers only), so pass a written table.  The manifest
+    (shard, file, num_rows) is saved as Parquet in ``<directory>/_manifest`` and returned
+    from there.
     """
     import pyarrow.fs as pafs
 
@@ -150,11 +165,11 @@ def write_matrix_shards(
     fs, base = _filesystem(directory)
     if fs.get_file_info(base).type != pafs.FileType.NotFound:
         raise FileExistsError(f"target {directory} already exists")
+    _check_shard_sizes(sharded, width, max_matrix_bytes)
     fs.create_dir(base, recursive=True)
-    grouped = sharded if partitioned else sharded.repartition("shard")
-    ordered = grouped.sortWithinPartitions("shard", "path", "pkt_idx")
+    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "path", "pkt_idx")
     manifest = ordered.select("shard", "label", "vector").mapInArrow(
-        _writer(directory, width, max_shard_bytes), MANIFEST_SCHEMA
+        _writer(directory, width), MANIFEST_SCHEMA
     )
     manifest_path = f"{directory.rstrip('/')}/_manifest"
     manifest.write.parquet(manifest_path)
