@@ -220,6 +220,24 @@ def test_classifiers_on_held_out_texts(spark):
         assert {r.score for r in blind} == {0.5}
 
 
+def test_toxic_phrases_and_short_words_are_found(spark):
+    """The texts and their insults are made up for the test; each word of the phrase is harmless."""
+    rng = random.Random(7)
+    texts, toxic = [], []
+    for i in range(400):
+        own = [f"{rng.choice('bcdfgklm')}{rng.choice('aeiou')}{rng.choice('nprst')}" for _ in range(rng.randrange(40, 120))]
+        own += ["go", "back", "home"]
+        rng.shuffle(own)
+        toxic.append(int(i % 4 == 0))
+        if toxic[-1]:
+            for _ in range(3):
+                own.insert(rng.randrange(len(own)), "go back home" if i % 8 else "you zug")
+        texts.append(" ".join(own))
+    labels = spark.createDataFrame([(i, x) for i, x in enumerate(toxic) if i % 3], "doc_id long, toxic int")
+    scores = {r.id: r.score for r in score_toxicity(docs_table(spark, texts), labels).collect()}
+    assert np.mean([(scores[i] >= 0.5) == toxic[i] for i in range(0, 400, 3)]) > 0.9
+
+
 def test_isotonic_means_never_fall():
     x, y = isotonic(np.arange(5.0), np.array([0.0, 3, 1, 2, 4]), np.full(5, 4.0))
     assert list(y) == [0, 0.5, 1] and list(x) == [0, 2, 4]

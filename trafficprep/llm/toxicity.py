@@ -20,62 +20,116 @@ STEP = 52
 #: Bytes of the dictionary of ordinary text, and of each sample passage that it is trained on.
 ORDINARY_BYTES = 16384
 PASSAGE = 2000
-#: Letters of a word's beginning that may tell toxic text from other text.
-SHORTEST, LONGEST = 4, 6
-#: A beginning tells if so large a share of toxic texts has it, and so many times the other share.
-LEAST_SHARE = 0.02
-LEAST_LIFT = 20
+#: Bytes of the dictionary of toxic text, and of the segments that training puts together.
+TOXIC_BYTES = 2048
+SEGMENT = 16
+#: Bytes that are looked up together to tell whether ordinary texts have a passage as well.
+GRAM = 8
+#: Grams tell if so many toxic texts have them (fewer, by a share, where few are labelled), and
+#: so many times the share of other texts.
+LEAST_TEXTS = 12
+LEAST_SHARE = 0.04
+LEAST_LIFT = 50
 
 FOLDED = np.arange(256, dtype=np.uint8)
 FOLDED[65:91] += 32
 FOLDED[[9, 10, 13]] = 32
 
 
-def telling_beginnings(counts: list[tuple[str, int]]) -> list[str]:
-    """The shortest beginnings, each made longer for as long as nearly the same words have it."""
-    known = dict(counts)
-    found = []
-    for word in sorted(known, key=lambda w: (len(w), w)):
-        if not any(word[:n] in known for n in range(1, len(word))):
-            same = [w for w in known if w.startswith(word) and known[w] >= 0.9 * known[word]]
-            found.append(max(same, key=lambda w: (len(w), w)))
-    return sorted(found, key=lambda w: (known[w], w))
-
-
-def _beginnings(labelled: DataFrame) -> list[str]:
-    """Beginnings of words that toxic texts share and others lack; few, as each needs a share."""
-    texts = labelled.select("label", F.lower("text").alias("text")).distinct()
-    size = dict(tuple(r) for r in texts.groupBy("label").count().collect())
-    if not size.get(1):
-        return []
-    words = texts.select("label", F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word"))
-    counted = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
-    starts = counted.select(
-        F.explode(F.transform(F.sequence(F.lit(SHORTEST), F.lit(LONGEST)), lambda n: F.substring("word", F.lit(1), n))).alias("start"),
-        "word",
-        "toxic",
-        "other",
-    ).distinct()
-    lift = (F.col("toxic") / size[1]) / ((F.col("other") + 1) / max(size.get(0, 0), 1))
-    rows = (
-        starts.where(F.length("start") >= SHORTEST)
-        .groupBy("start")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where((F.col("toxic") >= max(2, LEAST_SHARE * size[1])) & (lift > LEAST_LIFT))
-    )
-    return telling_beginnings([(r.start, r.toxic) for r in rows.select("start", "toxic").collect()])
+def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place, text and bytes (as one number) of every gram that lies in one text."""
+    sizes = np.maximum(np.diff(offsets) - GRAM + 1, 0)
+    at = ranges(offsets[:-1], sizes)
+    if not len(at):
+        return at, at, at
+    grams = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(FOLDED[data], GRAM)).view(np.int64).ravel()
+    return at, np.repeat(np.arange(len(sizes)), sizes), grams[at]
 
 
-def _ordinary(labelled: DataFrame, passages: int) -> bytes:
-    """A dictionary trained on one passage from anywhere in each of some ordinary texts."""
-    place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE, F.lit(1))).cast("int") + 1
-    texts = labelled.where("label = 0").select(F.substring("text", place, F.lit(PASSAGE)).alias("passage")).limit(passages)
-    raw = [FOLDED[np.frombuffer(r.passage.encode(), np.uint8)].tobytes() for r in texts.collect()]
-    windows = [t[i : i + 4 * WINDOW] for t in raw for i in range(0, len(t), 4 * WINDOW)]
+def _among(grams: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which grams are in a sorted array."""
+    if not len(known):
+        return np.zeros(len(grams), bool)
+    return known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams
+
+
+def _count_texts(known: np.ndarray | None = None):
+    """Per block of texts: how many have each gram, or each of the known ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _row, _stop, data, offsets in text_blocks(batch.column(0)):
+                _, text, grams = _grams(data, offsets)
+                if known is not None:
+                    kept = _among(grams, known)
+                    text, grams = text[kept], grams[kept]
+                order = np.argsort(grams, kind="stable")  # texts stay in order
+                text, grams = text[order], grams[order]
+                fresh = np.ones(len(grams), bool)
+                fresh[1:] = (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])
+                found, n = np.unique(grams[fresh], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["gram", "n"])
+
+    return run
+
+
+def _passages(telling: np.ndarray):
+    """The longest passages of each text that consist of telling grams."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _row, _stop, data, offsets in text_blocks(batch.column(0)):
+                at, text, grams = _grams(data, offsets)
+                hit = _among(grams, telling)
+                at, text = at[hit], text[hit]
+                fresh = np.ones(len(at), bool)
+                fresh[1:] = (at[1:] > at[:-1] + GRAM) | (text[1:] != text[:-1])
+                first = np.flatnonzero(fresh)
+                last = np.append(first[1:], len(at)) - 1 if len(first) else first
+                folded = FOLDED[data].tobytes()
+                found = [folded[a : b + GRAM] for a, b in zip(at[first].tolist(), at[last].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["passage"])
+
+    return run
+
+
+def _toxic(labelled: DataFrame, passages: int) -> bytes:
+    """A dictionary trained on what toxic texts share and ordinary ones lack, of any wording.
+
+    Where there is no such passage, it is trained on toxic texts as they are.
+    """
+    texts = {label: labelled.where(F.col("label") == label).select("text").distinct() for label in (0, 1)}
+    size = {label: max(texts[label].count(), 1) for label in texts}
+    counts = "gram long, n long"
+    shared = texts[1].mapInArrow(_count_texts(), counts).groupBy("gram").agg(F.sum("n").alias("n"))
+    least = min(LEAST_TEXTS, max(2, LEAST_SHARE * size[1]))
+    shared = shared.where(F.col("n") >= least).toPandas().sort_values("gram")
+    grams = shared["gram"].to_numpy(np.int64)
+    other = np.zeros(len(grams))
+    if len(grams):
+        found = texts[0].mapInArrow(_count_texts(grams), counts).groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+        other[np.searchsorted(grams, found["gram"].to_numpy(np.int64))] = found["n"]
+    telling = grams[shared["n"].to_numpy() / size[1] > LEAST_LIFT * (other + 1) / size[0]]
+    if not len(telling):
+        return _trained(labelled, 1, passages, TOXIC_BYTES)
+    # Each counts once, so that a text with many near copies doesn't fill the dictionary.
+    rows = texts[1].mapInArrow(_passages(telling), "passage binary").distinct().orderBy("passage").collect()
+    return _train(TOXIC_BYTES, [b"\xff" + bytes(r.passage) for r in rows], k=SEGMENT, d=6)
+
+
+def _train(size: int, samples: list[bytes], **parameters: int) -> bytes:
     try:
-        return zstandard.train_dictionary(ORDINARY_BYTES, windows).as_bytes()
+        return zstandard.train_dictionary(size, samples, **parameters).as_bytes()
     except zstandard.ZstdError:  # too few samples to train on
-        return b"".join(windows)[-ORDINARY_BYTES:]
+        return b"".join(samples)[-size:]
+
+
+def _trained(labelled: DataFrame, label: int, passages: int, size: int) -> bytes:
+    """A dictionary trained on one passage from anywhere in each of some texts of a label."""
+    place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE, F.lit(1))).cast("int") + 1
+    texts = labelled.where(F.col("label") == label).select(F.substring("text", place, F.lit(PASSAGE)).alias("passage")).limit(passages)
+    raw = [FOLDED[np.frombuffer(r.passage.encode(), np.uint8)].tobytes() for r in texts.collect()]
+    return _train(size, [t[i : i + 4 * WINDOW] for t in raw for i in range(0, len(t), 4 * WINDOW)])
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -136,11 +190,12 @@ def score_toxicity(
 ) -> DataFrame:
     """Score every whole text by compression with dictionaries learned from labelled ones.
 
-    1. One dictionary is trained on ordinary passages. The other holds, besides, beginnings
-       of words that toxic texts share and ordinary ones lack. Both are learned from a sample
-       of about ``most_texts`` labelled texts, chosen by a hash of the id.
-    2. Every text is cut into overlapping windows. Each is compressed with both dictionaries;
-       the bytes that the second saves, in proportion to the text, are the text's signal.
+    1. One dictionary is trained on ordinary passages, another on passages that toxic texts
+       share and ordinary ones lack. Both are learned from a sample of about ``most_texts``
+       labelled texts, chosen by a hash of the id.
+    2. Every text is cut into overlapping windows. Each is compressed with the first dictionary
+       alone and with both; the bytes that the second saves, in proportion to the text, are the
+       text's signal.
     3. Isotonic calibration over all labelled texts turns signals into probabilities.
 
     ``labels`` has ``id_col`` and a 0/1 label; null labels are ignored. Returns a row per row
@@ -152,8 +207,8 @@ def score_toxicity(
     share = most_texts / max(known.count(), 1)
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
     labelled = stage(texts.where("text is not null").join(chosen, "id").select("label", "text"), "labelled-texts")
-    toxic = b"".join(b"\xff " + word.encode() for word in _beginnings(labelled))
-    run = _signals(_ordinary(labelled, most_texts // 5), toxic + b"\xff")
+    ordinary = _trained(labelled, 0, most_texts // 5, ORDINARY_BYTES)
+    run = _signals(ordinary, _toxic(labelled, most_texts // 5) + b"\xff")
     signals = stage(texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, signal double"), "toxic-signals")
     histogram = (
         signals.join(known, "id")
