@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -169,6 +170,30 @@ def test_licences_ignore_case_punctuation_notices_and_spelling(spark):
     assert found == {0: "A", 1: None, 2: None, 3: None, 4: None, 5: "B"}
 
 
+def test_licences_match_however_their_lines_wrap(spark):
+    terms = {
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "BSD": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer.\n\nIN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT DAMAGES.",
+        "Apache": "You may reproduce the Work provided that You meet the following conditions:\n\n(b) You must cause any modified "
+        "files to carry prominent notices; and\n\n(c) You must retain, in the Source form, all copyright, patent and trademark notices.",
+    }
+    known = spark.createDataFrame(list(terms.items()), "licence string, text string")
+    heads = ["", "Copyright (c) 2020 The Authors\nAll rights reserved.\n\n", "(c) The Authors\n\n", "Copyright The Authors\n\n© Others\n"]
+    texts, names = [], []
+    for name, text in terms.items():
+        for width in range(20, 100):
+            body = "\n\n".join(textwrap.fill(p, width) for p in text.split("\n\n"))
+            texts.append(heads[width % 4] + body)
+            names.append(name)
+    texts.append("Copyright (c) 2020 The Authors\n" * 50_000 + terms["ISC"])
+    names.append("ISC")
+    texts.append(terms["Apache"].replace("retain, in the Source form,", "remove"))
+    found = {r.id: r.licence for r in match_licences(docs_table(spark, texts), known).collect()}
+    assert [found[i] for i in range(len(texts))] == [*names, None]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         (1, "http://A.org:80", 10, 200, {"ETag": '"x"', "Content-Type": "text/html", "Date": "10"}),

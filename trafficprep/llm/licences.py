@@ -15,10 +15,24 @@ SPELLINGS = [
     (r"\bfavour", "favor"),
 ]
 
+#: Words that follow "copyright" in the terms of a licence, where a notice has a year or a holder.
+TERMS = (
+    r"notices?|holders?|owners?|ownership|licen[sc]\w*|laws?|statements?|interests?|rights?|protect\w*|treat\w*|"
+    r"disclaimers?|permission|infring\w*|information|and|or|in|to|of|on|is|as|for|by law|under|that|which|may|shall|must"
+)
+#: A line that is a notice, in lower case. "(c)" alone may number a clause, so it needs a year.
+NOTICE = (
+    rf"[\W_]{{0,200}}(?:copyright\b(?![^\w\n]*(?:{TERMS})\b)(?=[^\n]*[\p{{L}}\p{{N}}]).*"
+    r"|\(c\)[^\w\n]*(?:copyright\b|\d{4}).*|©.*|all rights reserved[^\w\n]*(?=\n|\z))"
+)
+#: Notices at the top, below a title or at the start of a paragraph. Elsewhere a line may begin
+#: with the same words only because the terms wrap there.
+NOTICES = rf"(?:\A[\W_]{{0,200}}\(c\).*|(\A(?:.*\n)??|\n[ \t\r*#/;]*\n){NOTICE})(?:{NOTICE})*+"
+
 
 def normal_licence_text(text: Column) -> Column:
-    """The words of a text in lower case, one blank apart, without its copyright lines."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[\W_]*(copyright\b|\(c\)|©|all rights reserved).*$", " ")
+    """The words of a text in lower case, one blank apart, without its copyright notices."""
+    plain = F.regexp_replace(F.lower(text), NOTICES, "$1 ")
     for pattern, replacement in SPELLINGS:
         plain = F.regexp_replace(plain, pattern, replacement)
     return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
@@ -34,9 +48,9 @@ def match_licences(
 ) -> DataFrame:
     """Look up every whole text among known licence texts by a digest of its normal form.
 
-    Case, punctuation, white space, copyright lines and equivalent spellings don't matter; any
+    Case, punctuation, white space, line breaks, copyright notices and equivalent spellings don't matter; any
     other difference does. Returns a row per row of ``texts``: ``id, digest, licence``, the last
-    null if the text is none. Texts without words (null, empty, copyright lines only) have no
+    null if the text is none. Texts without words (null, empty, copyright notices only) have no
     digest and match nothing. Of known texts with the same normal form the least name counts.
     """
     def digest(column: str) -> Column:
