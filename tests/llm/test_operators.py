@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_benchmark_leaks
 from trafficprep.llm.components import connected_components
 from trafficprep.llm.decontamination import find_benchmark_passages
 from trafficprep.llm.licences import match_licences
@@ -86,6 +87,17 @@ def test_benchmark_passages_match_a_plain_search(spark):
         assert (row.n_words, row.n_hit, row["items"]) == (len(own), len(hit), sorted(names))
 
 
+def test_short_benchmark_items_leave_no_document_out(spark, tmp_path):
+    rng = random.Random(8)
+    long = words(rng, 20)
+    spark.createDataFrame([("a", long), ("b", "the"), ("c", "one of three")], "item_id string, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet")
+    )
+    texts = ["the one of three", f"x {long}", " ".join(long.split()[:9]), " ".join(long.split()[5:15]), None]
+    kept = drop_benchmark_leaks(spark, docs_table(spark, texts), str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 2, 4]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(2)
     texts = [None, "", " \n ", "one two", "One  two"]

@@ -97,12 +97,13 @@ def find_benchmark_passages(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
+    short_items: bool = True,
 ) -> DataFrame:
     """Which words of each document lie in a passage that a benchmark item also holds.
 
     Words are runs of digits, letters and non-ASCII characters, A-Z in lower case. A passage
-    is ``window`` consecutive words of an item; an item of fewer words is one passage. Both
-    tables are reduced to winnowed fingerprints, which find every shared passage. Documents
+    is ``window`` consecutive words of an item; an item of fewer words is one passage, or none
+    without ``short_items``. Both tables are reduced to winnowed fingerprints, which find every shared passage. Documents
     and items meet on those, and each hit is extended to the passages around it.
 
     Returns a row per row of ``docs``: ``id``, ``n_words``, ``n_hit`` (words inside any
@@ -112,7 +113,7 @@ def find_benchmark_passages(
     but aren't listed.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("id"), F.col(item_text_col).alias("text"))
-    lengths = list(range(1, window + 1))
+    lengths = list(range(1, window + 1)) if short_items else [window]
     passages = stage(
         items.mapInArrow(_fingerprints(lengths, True, window), _FINGERPRINTS.format(id="string"))
         .where("windows is not null")
