@@ -139,6 +139,17 @@ def test_repeated_strings_match_a_plain_count(spark, keep_first):
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == (len(data[row.id]), len(gone[row.id]), spans, kept)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_repeated_strings_of_rows_that_share_an_id(spark, keep_first):
+    rng = random.Random(9)
+    passage, *own = (words(rng, 60) for _ in range(4))
+    rows = [(1, passage), (1, own[0] + passage), (1, passage), (1, own[1]), (None, passage), (None, own[2])]
+    found = remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), 100, keep_first).collect()
+    first = passage if keep_first else ""
+    expected = [(1, ""), (1, own[0]), (1, ""), (1, own[1]), (None, first), (None, own[2])]
+    assert sorted((str(r.id), bytes(r.kept).decode()) for r in found) == sorted((str(i), t) for i, t in expected)
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     rows = []

@@ -278,14 +278,15 @@ def remove_repeated_strings(
 
     Texts are taken as UTF-8 bytes, and strings are judged on the input. They may overlap and
     may repeat inside one text, but don't run across texts. With ``keep_first``, the first
-    copy of a string (by id, then position) stays.
+    copy of a string (by id, then row, then position) stays.
 
     Returns a row per row of ``docs``: ``id, n_bytes, n_removed, n_spans`` (maximal removed
     runs) and ``kept``, the remaining bytes, which may part a character. A null text is empty.
-    Ids must be unique and not null for texts of ``length`` bytes or more; ``length`` must be
-    at least 64.
+    Ids may be null or repeat: every row is a text of its own. ``length`` must be at least 64.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Rows are numbered once and written, as a second reading may number them differently.
+    key = F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
+    texts = stage(docs.select(key.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")), "numbered-texts")
     id_field = f"id {texts.schema['id'].dataType.simpleString()}"
     blocks = stage(
         texts.mapInArrow(_blocks(length), f"{id_field}, start long, n long, lead long, core long, whole long"), "string-blocks"
@@ -324,6 +325,7 @@ def remove_repeated_strings(
         .unionByName(fine_copies)
         .unionByName(singles.select("id", "start", F.lit(1).cast("long").alias("n")))
     )
-    return _runs_by_text(texts, runs).mapInArrow(
+    cut = _runs_by_text(texts, runs).mapInArrow(
         _cut(length), f"{id_field}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    return cut.select(F.col("id.id").alias("id"), "n_bytes", "n_removed", "n_spans", "kept")
