@@ -41,3 +41,21 @@ def test_no_pair_joins_anywhere(spark, sf001):
     for name in ("class_name_join", "label_from_path", "unknown_label_paths", "csv_scan", "validate_flows"):
         plan = _planned(getattr(jobs, name)(spark, sf001))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_totals_rank_no_packets(spark, sf001):
+    for name in ("class_totals", "tls_volume", "tls_flow_counts", "flow_totals", "drop_tiny_flows"):
+        plan = _planned(getattr(jobs, name)(spark, sf001))
+        assert "Window" not in plan and "Join" not in plan, name
+
+
+def test_counting_packets_reads_no_frames(spark, sf001):
+    plan = _planned(jobs.drop_tiny_flows(spark, sf001))
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+    assert "frame" not in scan
+
+
+def test_connections_share_one_scan(spark, sf001):
+    plan = _executed(jobs.flow_split_by_five_tuple(spark, sf001))
+    assert "WindowGroupLimit" in plan and "ReusedExchange" in plan
+    assert plan.count("FileScan parquet") == 1

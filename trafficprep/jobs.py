@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficprep.operators import connections as conn
 from trafficprep.operators import decode as dec
 from trafficprep.operators import enrich as enr
 from trafficprep.operators import filters as flt
@@ -120,8 +121,12 @@ def alpn_usage(spark, d):
 # --- flows ----------------------------------------------------------------------
 
 
-def _distinct(spark, d):
-    return fl.distinct_features(_packets(spark, d))
+def _features(spark, d):
+    return fl.pruned_features(_packets(spark, d))
+
+
+def _labelled_totals(spark, d):
+    return fl.labelled_totals(_packets(spark, d), _classes(spark, d))
 
 
 def flow_first_packet(spark, d):
@@ -129,15 +134,15 @@ def flow_first_packet(spark, d):
 
 
 def size_sequence(spark, d):
-    return fl.flow_sequences(_distinct(spark, d)).select("path", "sizes")
+    return fl.flow_sequences(_features(spark, d), names=["sizes"])
 
 
 def direction_sequence(spark, d):
-    return fl.flow_sequences(_distinct(spark, d)).select("path", "directions")
+    return fl.flow_sequences(_features(spark, d), names=["directions"])
 
 
 def inter_arrival_sequence(spark, d):
-    return fl.flow_sequences(_distinct(spark, d)).select("path", "gaps")
+    return fl.flow_sequences(_features(spark, d), names=["gaps"])
 
 
 def payload_length_sequence(spark, d):
@@ -154,15 +159,15 @@ def first_n_packets(spark, d):
 
 
 def flow_totals(spark, d):
-    return fl.flow_totals(_distinct(spark, d)).select("path", "num_packets", "num_bytes")
+    return fl.flow_totals(_features(spark, d)).select("path", "num_packets", "num_bytes")
 
 
 def flow_tls_flags(spark, d):
-    return fl.flow_totals(_distinct(spark, d)).select("path", "tls", "https", "http2")
+    return fl.flow_totals(_features(spark, d)).select("path", "tls", "https", "http2")
 
 
 def drop_tiny_flows(spark, d):
-    totals = fl.flow_totals(_distinct(spark, d))
+    totals = fl.flow_totals(_features(spark, d))
     return totals.where(F.col("num_packets") >= fl.MIN_PACKETS).select("path", "num_packets")
 
 
@@ -170,6 +175,14 @@ def flow_features(spark, d):
     return fl.flow_features(_packets(spark, d), _classes(spark, d))
 
 
+def flow_features_by_window(spark, d):
+    return fl.flow_features_by_window(_packets(spark, d), _classes(spark, d))
+
+
+def flow_split_by_five_tuple(spark, d):
+    return conn.connection_features(_packets(spark, d))
+
+
 def flow_wide_row(spark, d):
     return csvsink.flow_wide_row(flow_features(spark, d), keep=("path",))
 
@@ -182,7 +195,7 @@ def packet_size_histogram(spark, d):
 
 
 def class_totals(spark, d):
-    return rep.class_totals(flow_features(spark, d))
+    return rep.class_totals(_labelled_totals(spark, d))
 
 
 def class_name_join(spark, d):
@@ -194,11 +207,11 @@ def sorted_reports(spark, d):
 
 
 def tls_volume(spark, d):
-    return rep.tls_volume(flow_features(spark, d))
+    return rep.tls_volume(_labelled_totals(spark, d))
 
 
 def tls_flow_counts(spark, d):
-    return rep.tls_flow_counts(flow_features(spark, d))
+    return rep.tls_flow_counts(_labelled_totals(spark, d))
 
 
 def packet_size_quantiles(spark, d):
@@ -206,7 +219,7 @@ def packet_size_quantiles(spark, d):
 
 
 def class_flow_bytes_quantiles(spark, d):
-    return rep.class_flow_bytes_quantiles(flow_features(spark, d))
+    return rep.class_flow_bytes_quantiles(_labelled_totals(spark, d))
 
 
 def packet_class_counts(spark, d):

@@ -13,10 +13,15 @@ Plan shape (and why it holds when one path holds a large share of all packets):
    map task, never its full length.
 5. The bounded heads (at most ``k`` rows each) are collected per path and turned into
    fixed-length arrays, then joined to the totals on the shared ``path`` partitioning.
+
+The functions take the columns that make a flow as ``by``, so that captures can also be cut
+into time windows here, or into connections (:mod:`~trafficprep.operators.connections`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +34,7 @@ from trafficprep.operators.tls import with_tls_flags
 SEQ_LEN = 30
 MIN_PACKETS = 10
 PAYLOAD_SEQ_LEN = 784
+FLOW_KEY = ("path",)
 
 
 def packet_features(packets: DataFrame, address: str = "link") -> DataFrame:
@@ -50,18 +56,24 @@ def packet_features(packets: DataFrame, address: str = "link") -> DataFrame:
 
 
 def distinct_features(packets: DataFrame, address: str = "link") -> DataFrame:
-    """Per-packet features, one row per (path, pkt_idx).
+    """Per-packet features, one row per (path, pkt_idx), for jobs with several branches.
 
     The fence after the deduplication keeps every branch of a job (totals, first
     packets) on the same columns below it, so they share one scan, one decode and
-    one deduplicating shuffle instead of each pruning its own copy.
+    one deduplicating shuffle instead of each pruning its own copy.  A job with one
+    branch uses :func:`pruned_features`, which computes only what that branch reads.
     """
-    return fence(dedup(packet_features(packets, address)))
+    return fence(pruned_features(packets, address))
+
 
+def pruned_features(packets: DataFrame, address: str = "link") -> DataFrame:
+    """Per-packet features, one row per (path, pkt_idx); unused columns are never computed."""
+    return dedup(packet_features(packets, address))
 
-def flow_totals(distinct: DataFrame) -> DataFrame:
-    """(path, num_packets, num_bytes, tls, https, http2) over all distinct packets."""
-    return distinct.groupBy("path").agg(
+
+def flow_totals(distinct: DataFrame, by: Sequence[str] = FLOW_KEY) -> DataFrame:
+    """(*by, num_packets, num_bytes, tls, https, http2) over all distinct packets."""
+    return distinct.groupBy(*by).agg(
         F.count("*").alias("num_packets"),
         F.sum("frame_len").cast("bigint").alias("num_bytes"),
         F.max(F.col("has_tls").cast("int")).alias("tls"),
@@ -70,12 +82,12 @@ def flow_totals(distinct: DataFrame) -> DataFrame:
     )
 
 
-def first_packets(distinct: DataFrame, n: int, fields: list[str]) -> DataFrame:
-    """(path, head): the first ``n`` distinct packets of each path as a pkt_idx-sorted array."""
-    w = Window.partitionBy("path").orderBy("pkt_idx")
+def first_packets(distinct: DataFrame, n: int, fields: Sequence[str], by: Sequence[str] = FLOW_KEY) -> DataFrame:
+    """(*by, head): the first ``n`` distinct packets of each flow as a pkt_idx-sorted array."""
+    w = Window.partitionBy(*by).orderBy("pkt_idx")
     ranked = distinct.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n)
     head = F.array_sort(F.collect_list(F.struct("pkt_idx", *fields)))
-    return ranked.groupBy("path").agg(head.alias("head"))
+    return ranked.groupBy(*by).agg(head.alias("head"))
 
 
 def _sizes(head: Column, n: int) -> Column:
@@ -98,16 +110,59 @@ def _gaps(head: Column, n: int) -> Column:
     return fixed_length_array(gaps, n, 0.0)
 
 
+# Each sequence of a flow record: how it is built, and the packet fields it reads.
+_SEQUENCES = {
+    "sizes": (_sizes, ["size"]),
+    "directions": (_directions, ["src", "dst"]),
+    "gaps": (_gaps, ["ts_us"]),
+}
+
+
 @per_session
-def _sequence_columns(n: int) -> list[Column]:
-    h = F.col("head")
-    return [_sizes(h, n).alias("sizes"), _directions(h, n).alias("directions"), _gaps(h, n).alias("gaps")]
+def _sequence_columns(n: int, names: tuple[str, ...]) -> list[Column]:
+    return [_SEQUENCES[name][0](F.col("head"), n).alias(name) for name in names]
+
+
+def flow_sequences(
+    distinct: DataFrame,
+    n: int = SEQ_LEN,
+    by: Sequence[str] = FLOW_KEY,
+    names: Sequence[str] = tuple(_SEQUENCES),
+    keep_first: bool = False,
+) -> DataFrame:
+    """(*by, *names): arrays of exactly ``n`` from the first n+1 packets of each flow.
+
+    ``keep_first`` adds ``first``, the flow's first packet, with the fields that the
+    sequences read.
+    """
+    fields = [field for name in names for field in _SEQUENCES[name][1]]
+    heads = first_packets(distinct, n + 1, fields, by)
+    first = [F.get("head", 0).alias("first")] if keep_first else []
+    return heads.select(*by, *_sequence_columns(n, tuple(names)), *first)
+
+
+def labelled(flows: DataFrame, classes: DataFrame, min_packets: int, longest_label: bool = False, on_unknown: str = "fail") -> DataFrame:
+    """Flows of at least ``min_packets`` packets with the label that their path names.
+
+    A kept path that names no class fails the job; with ``on_unknown="null"`` it is
+    kept with a NULL label instead.
+    """
+    if on_unknown not in ("fail", "null"):
+        raise ValueError("on_unknown must be 'fail' or 'null'")
+    kept = with_label(flows.where(F.col("num_packets") >= min_packets), classes, longest=longest_label)
+    return require_label(kept, F.col("num_packets") >= min_packets) if on_unknown == "fail" else kept
 
 
-def flow_sequences(distinct: DataFrame, n: int = SEQ_LEN) -> DataFrame:
-    """(path, sizes, directions, gaps): arrays of exactly ``n`` from the first n+1 packets."""
-    heads = first_packets(distinct, n + 1, ["size", "src", "dst", "ts_us"])
-    return heads.select("path", *_sequence_columns(n))
+def labelled_totals(packets: DataFrame, classes: DataFrame, min_packets: int = MIN_PACKETS) -> DataFrame:
+    """Totals, TLS flags and label of every flow that :func:`flow_features` returns.
+
+    Reports need no sequences, so this ranks no packets and joins nothing; the fields a
+    report doesn't read are never decoded.
+    """
+    return labelled(flow_totals(pruned_features(packets)), classes, min_packets)
+
+
+FLOW_RECORD = ["sizes", "directions", "gaps", "tls", "https", "http2", "label", "num_packets", "num_bytes"]
 
 
 def flow_features(
@@ -121,31 +176,38 @@ def flow_features(
 ) -> DataFrame:
     """One labelled record per path with at least ``min_packets`` distinct packets.
 
-    A kept path that names no class fails the job; with ``on_unknown="null"`` it is
-    kept with a NULL label instead.  ``address`` is passed to the direction rule
+    ``on_unknown`` is that of :func:`labelled`; ``address`` is passed to the direction rule
     (see :func:`~trafficprep.operators.decode.with_endpoints`).
     """
     distinct = distinct_features(packets, address)
     totals = flow_totals(distinct).where(F.col("num_packets") >= min_packets)
-    seqs = flow_sequences(distinct, seq_len)
-    flows = totals.join(seqs, "path")
-    flows = with_label(flows, classes, longest=longest_label)
-    if on_unknown == "fail":
-        flows = require_label(flows, F.col("num_packets") >= min_packets)
-    elif on_unknown != "null":
-        raise ValueError("on_unknown must be 'fail' or 'null'")
-    return flows.select(
-        "path",
-        "sizes",
-        "directions",
-        "gaps",
-        "tls",
-        "https",
-        "http2",
-        "label",
-        "num_packets",
-        "num_bytes",
-    )
+    flows = totals.join(flow_sequences(distinct, seq_len), "path")
+    return labelled(flows, classes, min_packets, longest_label, on_unknown).select("path", *FLOW_RECORD)
+
+
+def flow_features_by_window(
+    packets: DataFrame,
+    classes: DataFrame,
+    seconds: int = 600,
+    seq_len: int = SEQ_LEN,
+    min_packets: int = MIN_PACKETS,
+    on_unknown: str = "fail",
+) -> DataFrame:
+    """Flow records of each path cut into time windows, so a capture of many hours gives many.
+
+    Windows of ``seconds`` are aligned to the epoch and hold the packets whose own time
+    falls into them; ``window_start_us`` names them.  Within a window the record is that
+    of :func:`flow_features`: packets stay in file order, and the window's first packet
+    defines the forward direction.  A busy path is spread over its windows, and each
+    window is aggregated like a path there.
+    """
+    width = F.lit(seconds * 1_000_000)
+    windowed = packet_features(packets).withColumn("window_start_us", F.col("ts_us") - F.pmod("ts_us", width))
+    distinct = fence(dedup(windowed))
+    by = ["path", "window_start_us"]
+    totals = flow_totals(distinct, by).where(F.col("num_packets") >= min_packets)
+    flows = totals.join(flow_sequences(distinct, seq_len, by), by)
+    return labelled(flows, classes, min_packets, on_unknown=on_unknown).select(*by, *FLOW_RECORD)
 
 
 def first_packet(packets: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficprep.operators import reports
-from trafficprep.operators.flows import flow_features
+from trafficprep.operators.flows import flow_features, labelled_totals
 from trafficprep.operators.sharding import NUM_SHARDS, shard_of
 from trafficprep.operators.vectors import csv_lines, packet_vectors
 from trafficprep.plans.staging import StagedCaptures, stage_captures
@@ -125,7 +125,7 @@ def packet_size_report(files: DataFrame, out_dir: str, staged: StagedCaptures |
 def flow_class_report(files: DataFrame, classes: DataFrame, out: str, staged: StagedCaptures | None = None) -> JobResult:
     """Per-class flow totals joined to class names, ascending by class id, as ``<out>-1.csv``."""
     staged = staged or stage_captures(files)
-    flows = flow_features(staged.packets, classes)
+    flows = labelled_totals(staged.packets, classes)
     report = reports.class_name_join(reports.class_totals(flows), classes)
     target = f"{out}-1.csv"
     write_single_csv(report, target, ["class_id"])
@@ -136,7 +136,7 @@ def flow_class_report(files: DataFrame, classes: DataFrame, out: str, staged: St
 def tls_volume_report(files: DataFrame, classes: DataFrame, out: str, staged: StagedCaptures | None = None) -> JobResult:
     """Flows, packets and bytes per (http2, https, tls), as ``<out>-2.csv``."""
     staged = staged or stage_captures(files)
-    flows = flow_features(staged.packets, classes)
+    flows = labelled_totals(staged.packets, classes)
     target = f"{out}-2.csv"
     write_single_csv(reports.tls_volume(flows), target)
     rows = read_single_csv(staged.packets.sparkSession, target, TLS_VOLUME_SCHEMA).drop("line_no")
