@@ -1,8 +1,7 @@
 """Ready-to-run jobs over a folder of Parquet tables.
 
-Each function takes a session and the folder holding ``packets.parquet``,
-``traffic_classes.parquet``, ``capture_files.parquet`` and ``flow_csv_lines.parquet``,
-and returns a DataFrame.  Jobs that write files put them below the session's
+Each function takes a session and the folder holding the tables that
+:mod:`~trafficprep.sources.tables` declares, and returns a DataFrame.  Jobs that write files put them below the session's
 ``spark.checkpoint.dir`` and return what they wrote, read back.
 """
 
@@ -21,6 +20,7 @@ from trafficprep.operators import reports as rep
 from trafficprep.operators import sharding as shd
 from trafficprep.operators import tls
 from trafficprep.operators import vectors as vec
+from trafficprep.operators.metadata import label_captures
 from trafficprep.plans import datasets
 from trafficprep.plans.ingest import ingest_captures
 from trafficprep.session import fresh_path, stage
@@ -44,6 +44,14 @@ def _files(spark: SparkSession, d: str) -> DataFrame:
     return tb.capture_files(spark, d)
 
 
+def _archive(spark: SparkSession, d: str) -> DataFrame:
+    return tb.archive_files(spark, d)
+
+
+def _trunk(spark: SparkSession, d: str) -> DataFrame:
+    return tb.trunk_packets(spark, d)
+
+
 def _lines(spark: SparkSession, d: str) -> DataFrame:
     return tb.flow_csv_lines(spark, d)
 
@@ -320,6 +328,14 @@ def capture_inventory(spark, d):
     return cap.capture_inventory(_files(spark, d))
 
 
+def pcapng_scan(spark, d):
+    return cap.capture_scan(cap.capture_listing(_archive(spark, d)), next_generation=True)
+
+
+def label_from_metadata(spark, d):
+    return label_captures(_archive(spark, d), _classes(spark, d))
+
+
 def capture_ingest(spark, d):
     return ingest_captures(_files(spark, d), fresh_path(spark, "packets-table"))
 

@@ -2,8 +2,9 @@
 
 A capture directory arrives as a listing table (path, modified, length, content), the
 shape ``spark.read.format("binaryFile")`` produces.  :func:`capture_listing` keeps the
-files taken as captures; :func:`scan_with_status` splits each classic pcap file into
-its records in one pass and also reports files that cannot be read.
+files taken as captures; :func:`scan_with_status` splits each classic pcap file (and, on
+request, each pcapng file) into its records in one pass and also reports files that cannot
+be read.
 
 Records in a pcap file carry no sync marker, so one file is read by one task; Spark
 spreads the files over tasks.  The splitter is a ``mapInArrow`` function that walks the
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trafficprep.sources import pcapng
+
 # File extensions of metadata files kept beside captures; matched exactly.
 EXCLUDED_EXTENSIONS = ("json", "csv", "txt", "data")
 
@@ -65,35 +68,55 @@ def capture_listing(files: DataFrame, exclude=EXCLUDED_EXTENSIONS) -> DataFrame:
 
 
 def list_capture_dir(spark: SparkSession, directory: str) -> DataFrame:
-    """A recursive listing of ``directory`` with file contents, as (path, modified, length, content)."""
+    """A recursive listing of ``directory`` with file contents, as (path, modified, length, content).
+
+    Spark's file listing leaves out empty files and names that start with ``_`` or ``.``; the
+    ``pcap`` data source (:mod:`pcap_source`) lists those too.
+    """
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(directory)
     return df.select("path", F.col("modificationTime").alias("modified"), "length", "content")
 
 
-def open_capture(content):
-    """(reason, data, byte_order, nanoseconds, link_type); reason is None for a readable file."""
+def int32(value: int) -> int:
+    """The 32 bits of an unsigned number as Spark's signed int."""
+    return value - (1 << 32) if value >= 1 << 31 else value
+
+
+def _classic_header(data: bytes) -> tuple[str, bool, int] | None:
+    """(byte order, nanoseconds, link type) of a classic capture, or None."""
+    if len(data) >= 24:
+        for order in (">", "<"):
+            magic = struct.unpack_from(order + "I", data, 0)[0]
+            if magic in (_MAGIC_US, _MAGIC_NS):
+                return order, magic == _MAGIC_NS, struct.unpack_from(order + "I", data, 20)[0]
+    return None
+
+
+def open_capture(content, next_generation: bool = False):
+    """(reason, packets) of a file; ``reason`` is None if it can be read.
+
+    ``packets`` then yields (ts_us, link_type, wire_len, frame) in file order.  Classic
+    captures are read, and pcapng captures too with ``next_generation``.
+    """
     if content is None:
-        return "unreadable", None, None, None, None
+        return "unreadable", None
     data = bytes(content)
     if not data:
-        return "empty", None, None, None, None
+        return "empty", None
     if data[:2] == b"\x1f\x8b":
         try:
             data = gzip.decompress(data)
         except (OSError, EOFError, zlib.error):
-            return "not_capture", None, None, None, None
-    if len(data) < 24:
-        return "not_capture", None, None, None, None
-    for order in (">", "<"):
-        magic = struct.unpack_from(order + "I", data, 0)[0]
-        if magic in (_MAGIC_US, _MAGIC_NS):
-            link = struct.unpack_from(order + "I", data, 20)[0]
-            return None, data, order, magic == _MAGIC_NS, link
-    return "not_capture", None, None, None, None
-
-
-def records(data: bytes, order: str, nanoseconds: bool):
-    """(ts_us, wire_len, frame) of each complete record; a record cut short ends the file."""
+            return "not_capture", None
+    if header := _classic_header(data):
+        return None, _records(data, *header)
+    if next_generation and pcapng.is_pcapng(data):
+        return None, pcapng.packets(data)
+    return "not_capture", None
+
+
+def _records(data: bytes, order: str, nanoseconds: bool, link_type: int):
+    """The complete records of a classic capture; a record cut short ends the file."""
     header = struct.Struct(order + "IIII")
     off, end = 24, len(data)
     view = memoryview(data)
@@ -103,73 +126,91 @@ def records(data: bytes, order: str, nanoseconds: bool):
         if start + incl > end:
             return
         ts = sec * 1_000_000 + (frac // 1000 if nanoseconds else frac)
-        yield ts, orig, view[start : start + incl].tobytes()
+        yield ts, link_type, orig, view[start : start + incl]
         off = start + incl
 
 
-def _split_files(with_records: bool):
+class _Rows:
+    """Rows gathered into Arrow batches of bounded size."""
+
+    def __init__(self, schema):
+        self.schema = schema
+        self._clear()
+
+    def _clear(self):
+        self.columns, self.size = [[] for _ in self.schema], 0
+
+    def add(self, *values, size: int = 0) -> bool:
+        """Add a row with ``size`` bytes of content; True when the batch is full."""
+        for column, value in zip(self.columns, values):
+            column.append(value)
+        self.size += size
+        return len(self.columns[0]) >= _BATCH_ROWS or self.size >= _BATCH_BYTES
+
+    def take(self):
+        import pyarrow as pa
+
+        arrays = [pa.array(c, f.type) for c, f in zip(self.columns, self.schema)]
+        self._clear()
+        return pa.RecordBatch.from_arrays(arrays, schema=self.schema)
+
+
+def _contents(batches):
+    for batch in batches:
+        contents = batch.column("content")
+        for i, path in enumerate(batch.column("path").to_pylist()):
+            yield path, contents[i].as_py()
+
+
+def _split_files(next_generation: bool):
+    """Splitter of files into packet rows and one status row each (see SCAN_SCHEMA)."""
+
     def split(batches):
         import pyarrow as pa
 
-        schema = pa.schema(
-            [
-                ("path", pa.string()),
-                ("pkt_idx", pa.int64()),
-                ("ts_us", pa.int64()),
-                ("link_type", pa.int32()),
-                ("wire_len", pa.int32()),
-                ("frame", pa.binary()),
-                ("reason", pa.string()),
-                ("records", pa.int64()),
-            ]
-        )
-        cols = {name: [] for name in schema.names}
-        size = 0
-
-        def flush():
-            nonlocal cols, size
-            batch = pa.RecordBatch.from_pydict(cols, schema=schema)
-            cols = {name: [] for name in schema.names}
-            size = 0
-            return batch
-
-        def add(path, idx, ts, link, wire, frame, reason, count=None):
-            nonlocal size
-            cols["path"].append(path)
-            cols["pkt_idx"].append(idx)
-            cols["ts_us"].append(ts)
-            cols["link_type"].append(link)
-            cols["wire_len"].append(wire)
-            cols["frame"].append(frame)
-            cols["reason"].append(reason)
-            cols["records"].append(count)
-            size += len(frame) if frame else 0
-
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                reason, data, order, nano, link = open_capture(contents[i].as_py())
-                if reason is not None:
-                    add(path, None, None, None, None, None, reason, 0)
-                    continue
-                count = 0
-                for idx, (ts, wire, frame) in enumerate(records(data, order, nano)):
-                    count += 1
-                    if with_records:
-                        add(path, idx, ts, link & 0x7FFFFFFF, min(wire, 0x7FFFFFFF), frame, None)
-                        if len(cols["path"]) >= _BATCH_ROWS or size >= _BATCH_BYTES:
-                            yield flush()
-                add(path, None, None, None, None, None, None, count)
-        if cols["path"]:
-            yield flush()
+        fields = [
+            ("path", pa.string()), ("pkt_idx", pa.int64()), ("ts_us", pa.int64()), ("link_type", pa.int32()),
+            ("wire_len", pa.int32()), ("frame", pa.binary()), ("reason", pa.string()), ("records", pa.int64()),
+        ]
+        rows = _Rows(pa.schema(fields))
+        for path, content in _contents(batches):
+            reason, found = open_capture(content, next_generation)
+            count = 0
+            for ts, link, wire, frame in found or ():
+                if rows.add(path, count, ts, int32(link), int32(wire), frame.tobytes(), None, None, size=len(frame)):
+                    yield rows.take()
+                count += 1
+            rows.add(path, None, None, None, None, None, reason, count)
+        yield rows.take()
 
     return split
 
 
-def scan_with_status(listed: DataFrame) -> DataFrame:
-    """One pass over listed files: packet rows and one status row per file (see SCAN_SCHEMA)."""
-    return listed.select("path", "content").mapInArrow(_split_files(True), SCAN_SCHEMA)
+def _frame_lengths(batches):
+    import pyarrow as pa
+
+    rows = _Rows(pa.schema([("path", pa.string()), ("pkt_idx", pa.int64()), ("frame_len", pa.int32())]))
+    for path, content in _contents(batches):
+        for idx, (_, _, _, frame) in enumerate(open_capture(content)[1] or ()):
+            if rows.add(path, idx, len(frame)):
+                yield rows.take()
+    yield rows.take()
+
+
+def _reasons(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        reasons = [open_capture(value.as_py())[0] for value in batch.column("content")]
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(reasons, pa.string())], ["path", "reason"])
+
+
+def scan_with_status(listed: DataFrame, next_generation: bool = False) -> DataFrame:
+    """One pass over listed files: packet rows and one status row per file (see SCAN_SCHEMA).
+
+    With ``next_generation``, pcapng captures are read beside classic ones.
+    """
+    return listed.select("path", "content").mapInArrow(_split_files(next_generation), SCAN_SCHEMA)
 
 
 def packet_rows(scanned: DataFrame) -> DataFrame:
@@ -180,43 +221,43 @@ def quarantine_rows(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("pkt_idx").isNull() & F.col("reason").isNotNull()).select("path", "reason")
 
 
-def capture_scan(listed: DataFrame) -> DataFrame:
-    """(path, pkt_idx, ts_us, link_type, wire_len, frame) for every complete record."""
-    return packet_rows(scan_with_status(listed))
+def capture_scan(listed: DataFrame, next_generation: bool = False) -> DataFrame:
+    """(path, pkt_idx, ts_us, link_type, wire_len, frame) for every complete record.
+
+    Link types and lengths are unsigned in the files; from 2^31 up they show as the
+    negative number of the same 32 bits.  ``next_generation`` also reads pcapng captures.
+    """
+    return packet_rows(scan_with_status(listed, next_generation))
 
 
 def capture_quarantine(listed: DataFrame) -> DataFrame:
-    """(path, reason) of listed files that cannot be read: unreadable, empty or not_capture."""
-    status = listed.select("path", "content").mapInArrow(_split_files(False), SCAN_SCHEMA)
-    return quarantine_rows(status)
+    """(path, reason) of listed files that cannot be read: unreadable, empty or not_capture.
+
+    Looks at each file's header only; compressed files are unpacked to see whether they can be.
+    """
+    status = listed.select("path", "content").mapInArrow(_reasons, "path string, reason string")
+    return status.where(F.col("reason").isNotNull())
 
 
 def capture_inventory(files: DataFrame) -> DataFrame:
     """Per listed capture: readable or not (with the reason), records and captured bytes.
 
-    One pass over the files; the per-file status rows of the scan carry the record
-    count, and the captured bytes are summed per path from its packet rows.
+    One pass over the contents; each task sums up its files before anything is shuffled.
     """
     listed = capture_listing(files)
-    scanned = scan_with_status(listed)
-    status = scanned.where(F.col("pkt_idx").isNull()).select("path", "reason", "records")
-    captured = scanned.where(F.col("pkt_idx").isNotNull()).groupBy("path").agg(
-        F.sum(F.length("frame")).cast("bigint").alias("captured_bytes")
+    status = scan_with_status(listed).groupBy("path").agg(
+        F.max("reason").alias("reason"),
+        F.max("records").alias("records"),
+        F.coalesce(F.sum(F.length("frame")), F.lit(0)).cast("bigint").alias("captured_bytes"),
     )
-    out = listed.select("path", "length").join(status, "path", "left").join(captured, "path", "left")
-    return out.select(
-        "path",
-        "length",
-        F.col("reason").isNull().alias("readable"),
-        "reason",
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        F.coalesce("captured_bytes", F.lit(0)).cast("bigint").alias("captured_bytes"),
+    return listed.select("path", "length").join(status, "path").select(
+        "path", "length", F.col("reason").isNull().alias("readable"), "reason", "records", "captured_bytes"
     )
 
 
 def packet_explode(listed: DataFrame) -> DataFrame:
     """(path, pkt_idx, frame_len): one row per record, numbered in file order from 0."""
-    return capture_scan(listed).select("path", "pkt_idx", F.length("frame").cast("int").alias("frame_len"))
+    return listed.select("path", "content").mapInArrow(_frame_lengths, "path string, pkt_idx bigint, frame_len int")
 
 
 # Files taken as captures, stated in DuckDB SQL over the listing table.

@@ -26,12 +26,17 @@ import zlib
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from trafficprep.sources.captures import EXCLUDED_EXTENSIONS, int32
+
 PACKETS_DDL = "path string, pkt_idx bigint, ts_us bigint, link_type int, wire_len int, frame binary"
 FILES_DDL = "path string, reason string, records bigint"
 ALL_DDL = PACKETS_DDL + ", reason string, records bigint"
 
 _MAGIC = {0xA1B2C3D4: False, 0xA1B23C4D: True}
 _DEFAULT_PARTITION_BYTES = 128 << 20
+# What reading damaged gzip content raises. Any other error while reading fails the task, so
+# that Spark tries it again instead of taking a storage fault for the end of a file.
+BROKEN_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
 
 
 def _filesystem(path: str):
@@ -43,8 +48,6 @@ def _filesystem(path: str):
 
 
 def _taken(name: str) -> bool:
-    from trafficprep.sources.captures import EXCLUDED_EXTENSIONS
-
     base = name.rsplit("/", 1)[-1]
     if "." not in base:
         return True
@@ -83,18 +86,18 @@ def _open(fs, path):
         if not head:
             return "empty", None
         handle = fs.open_input_stream(path, compression=None)
-    except OSError:
+    except (PermissionError, FileNotFoundError):
         return "unreadable", None
     stream = _Stream(gzip.GzipFile(fileobj=handle) if head == b"\x1f\x8b" else handle)
     try:
         header = stream.read(24)
-    except (OSError, EOFError, zlib.error):
+    except BROKEN_GZIP:
         header = b""
     if len(header) == 24:
         for order in (">", "<"):
             magic = struct.unpack_from(order + "I", header, 0)[0]
             if magic in _MAGIC:
-                link = struct.unpack_from(order + "I", header, 20)[0] & 0x7FFFFFFF
+                link = int32(struct.unpack_from(order + "I", header, 20)[0])
                 return None, (stream, handle, order, _MAGIC[magic], link)
     handle.close()
     return "not_capture", None
@@ -110,11 +113,11 @@ def _records(stream, order, nanoseconds):
                 return
             sec, frac, incl, orig = head.unpack(raw)
             frame = stream.read(incl)
-        except (OSError, EOFError, zlib.error):
+        except BROKEN_GZIP:
             return
         if len(frame) < incl:
             return
-        yield sec * 1_000_000 + (frac // 1000 if nanoseconds else frac), min(orig, 0x7FFFFFFF), frame
+        yield sec * 1_000_000 + (frac // 1000 if nanoseconds else frac), int32(orig), frame
 
 
 class PcapReader(DataSourceReader):

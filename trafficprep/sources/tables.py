@@ -11,6 +11,8 @@ SCHEMAS = {
     "traffic_classes": "label_id int, name string",
     "packets": "path string, pkt_idx bigint, ts_us bigint, link_type int, wire_len int, frame binary",
     "capture_files": "path string, modified timestamp, length bigint, content binary",
+    "archive_files": "path string, modified timestamp, length bigint, content binary",
+    "trunk_packets": "path string, pkt_idx bigint, ts_us bigint, link_type int, wire_len int, frame binary",
     "flow_csv_lines": "file string, line_no bigint, line string",
 }
 
@@ -39,3 +41,11 @@ def capture_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flow_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flow_csv_lines")
+
+
+def archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "archive_files")
+
+
+def trunk_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "trunk_packets")
