@@ -10,6 +10,7 @@ from functools import lru_cache
 import pytest
 
 from trafficprep.llm.conversation_repair import conversation_digests, repair_conversations, repair_run
+from trafficprep.llm.conversation_trie import Trie, conversation_trie
 
 TURNS = "conv_id long, turn long, role string, text string, id string, at int"
 
@@ -117,3 +118,70 @@ def test_one_run_for_every_state():
     best = repair_run("ua", "..", "e")
     assert best["a"] == (0, "KK") and best["u"] == (3, "KKI") and best["e"] == (8, "DD")
     assert "s" not in best
+
+
+def tree_by_hand(paths):
+    """Every beginning's row, from the (role, text) turns of each conversation."""
+    members, ends = {}, {}
+    for name, turns in paths.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(turns[:depth], []).append(name)
+        ends.setdefault(turns, []).append(name)
+    children = {}
+    for node in members:
+        if node:
+            children.setdefault(node[:-1], []).append(node)
+    rows, below = set(), {}
+    for node in sorted(members, key=len, reverse=True):
+        inside = [below[child] for child in children.get(node, [])]
+        leaves = sum(n for n, _ in inside) or 1
+        saved = sum(s for _, s in inside) + (len(members[node]) - 1) * (len(node[-1][1]) if node else 0)
+        below[node] = leaves, saved
+        parent = min(members[node[:-1]]) if node else None
+        digest = hashlib.sha256(",".join(map(str, sorted(ends.get(node, [])))).encode()).hexdigest()
+        rows.add((min(members[node]), len(node), parent, len(members[node]), len(children.get(node, [])), leaves, saved, digest))
+    return rows
+
+
+def tree(spark, paths, ids=()):
+    rows = [(name, i, *said) for name, turns in paths.items() for i, said in enumerate(turns)]
+    random.Random(0).shuffle(rows)
+    named = spark.createDataFrame([(i,) for i in {*ids, *paths}], "conv_id long")
+    fields = ["id", "depth", "parent_id", "n_convs", "n_children", "n_leaves", "saved", "ends_sha256"]
+    found = conversation_trie(frame(spark, rows).repartition(5), ids=named).select(fields).collect()
+    assert len(found) == len(set(found))
+    return {tuple(r) for r in found}
+
+
+@pytest.mark.parametrize("turns_at_once", [10, 400_000])
+def test_tree_of_conversations(spark, monkeypatch, turns_at_once):
+    monkeypatch.setattr("trafficprep.llm.conversation_trie.TRIE_TURNS", turns_at_once)
+    rng = random.Random(turns_at_once)
+    said = [("user", "Hé"), ("user", "Hello."), ("assistant", ""), ("assistant", "\U0001f600!"), ("user", "user")]
+    paths = {}
+    for name in range(300):
+        old = paths[rng.randrange(name)] if name and rng.random() < 0.8 else ()
+        paths[name * 7 % 300] = old[: rng.randint(0, len(old))] + tuple(rng.choices(said, k=rng.choice([0, 1, 1, 2, 30])))
+        paths.setdefault(name, ())
+    assert tree(spark, paths) == tree_by_hand(paths)
+
+
+def test_trie_finds_every_place():
+    """A caterpillar of long runs, each cut many times, with look-ups after every insertion."""
+    rng = random.Random(9)
+    spine = [b"", *(b"s%d" % i for i in range(1, 200))]
+    trie, seen = Trie(1), {b""}
+    for name in range(300):
+        depth = rng.randrange(200)
+        keys = spine[: depth + 1] + [b"%d-%d" % (name, i) for i in range(rng.randrange(4))]
+        _, agreed = trie.locate(keys)
+        assert agreed == max(i for i, key in enumerate(keys) if key in seen)
+        trie.insert(name, keys, list(range(len(keys))), [1])
+        seen.update(keys)
+    assert {row[1] for row in trie.spread()} == seen
+
+
+def test_tree_without_conversations_or_turns(spark):
+    assert tree(spark, {}) == set()
+    assert tree(spark, {}, ids=[4, 10, 9]) == tree_by_hand({4: (), 10: (), 9: ()})
+    assert conversation_trie(frame(spark, [(None, 1, "user", "Lost."), (1, None, None, None)])).count() == 2

@@ -17,7 +17,6 @@ where they are until the repaired turns are put out.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficprep.llm.digests import joined_digests
 from trafficprep.session import stage
 
 #: Costs of the edits, and of keeping a turn whose text breaks off.
@@ -299,30 +299,10 @@ def repair_conversations(turns: DataFrame, id_col: str = "conv_id") -> RepairedC
     return RepairedConversations(audits, repaired)
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    name, digest, kind = None, None, None
-    for batch in batches:
-        kind = batch.schema.field("id").type
-        names, shas = [], []
-        for row, line in zip(batch.column("id").to_pylist(), batch.column("line").to_pylist()):
-            if digest is None or row != name:
-                if digest is not None:
-                    names.append(name)
-                    shas.append(digest.hexdigest())
-                name, digest = row, hashlib.sha256(line.encode())
-            else:
-                digest.update(b"\n" + line.encode())
-        yield pa.RecordBatch.from_arrays([pa.array(names, kind), pa.array(shas, pa.string())], ["id", "sha256"])
-    if digest is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([name], kind), pa.array([digest.hexdigest()])], ["id", "sha256"])
-
-
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """``id, sha256`` of each conversation's lines ``role:text``, joined by line breaks.
 
-    ``turns`` are those of :func:`repair_conversations`.  A digest is made from first to last
-    line, so one task streams all of a conversation, holding one batch of it at a time.
+    ``turns`` are those of :func:`repair_conversations`.
     """
     lines = turns.select("id", "at", "place", F.concat("role", F.lit(":"), "text").alias("line"))
-    placed = lines.repartition("id").sortWithinPartitions("id", "at", "place").select("id", "line")
-    return placed.mapInArrow(_digests, f"id {turns.schema['id'].dataType.simpleString()}, sha256 string")
+    return joined_digests(lines, "id", ["at", "place"], "line", "\n")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trafficprep.llm.decontamination import find_benchmark_passages
 from trafficprep.llm.line_dedup import drop_repeated_lines
 from trafficprep.llm.near_dedup import near_duplicates
+from trafficprep.llm.order_packing import pack_in_order
 from trafficprep.llm.packing import pack_documents
 from trafficprep.llm.quality import score_quality
 from trafficprep.llm.substring_dedup import remove_repeated_strings
@@ -26,12 +27,17 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def word_tokenizer() -> str:
-    """The JSON of the lower-case word tokenizer in the folder named by TOKENIZER_DIR."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+def _tokenizer(name: str) -> str:
+    """The JSON of a tokenizer in the folder named by TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
+def word_tokenizer() -> str:
+    """The JSON of the lower-case word tokenizer."""
+    return _tokenizer("word_bpe_49k.json")
+
+
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many repeated ones it loses, and a digest of the rest."""
     kept = drop_repeated_lines(_table(spark, tables_dir, "documents"), min_chars=40, min_docs=5)
@@ -57,6 +63,13 @@ def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed.withColumnRenamed("id", "doc_id")
 
 
+def order_preserving_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per piece of a document: its tokens' checksum, and its place in a sequence of up to 2,048;
+    documents keep their order."""
+    packed = pack_in_order(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), capacity=2048, end_id=1)
+    return packed.withColumnRenamed("id", "doc_id")
+
+
 def minhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the size of its set of three-word shingles, its group of near copies, and
     whether it is the one kept of that group."""
