@@ -15,6 +15,7 @@ from trafficprep.operators import decode as dec
 from trafficprep.operators import enrich as enr
 from trafficprep.operators import filters as flt
 from trafficprep.operators import flows as fl
+from trafficprep.operators import handshakes
 from trafficprep.operators import labels as lab
 from trafficprep.operators import reports as rep
 from trafficprep.operators import sharding as shd
@@ -122,6 +123,10 @@ def packet_tls_flags(spark, d):
     return tls.packet_tls_flags(_packets(spark, d))
 
 
+def tls_handshakes(spark, d):
+    return handshakes.tls_handshakes(_trunk(spark, d))
+
+
 def alpn_usage(spark, d):
     return tls.alpn_usage(_packets(spark, d))
 
