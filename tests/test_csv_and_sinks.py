@@ -136,7 +136,7 @@ def test_matrix_shards_round_trip(spark, sf001):
         want = sorted(rows)
         assert [bytes(m[:1500]) for m in matrix] == [w[2] for w in want]
         assert [int(m[1500]) for m in matrix] == [w[3] for w in want]
-    assert not [f for f in os.listdir(target) if ".tmp-" in f]
+    assert {f for f in os.listdir(target) if not f.endswith(".mat")} == {"_manifest"}
 
 
 def test_shards_hold_every_packet_whatever_the_number_of_classes(spark, sf001):

@@ -26,6 +26,7 @@ from trafficprep.plans import datasets
 from trafficprep.plans.ingest import ingest_captures
 from trafficprep.session import fresh_path, stage
 from trafficprep.sinks import csv as csvsink
+from trafficprep.sinks.captures import write_connection_captures
 from trafficprep.sinks.matrix import write_matrix_shards
 from trafficprep.sources import captures as cap
 from trafficprep.sources import flowcsv
@@ -349,6 +350,14 @@ def flow_dataset(spark, d):
     return datasets.flow_dataset(_files(spark, d), _classes(spark, d), fresh_path(spark, "flows.csv")).rows
 
 
+def connection_dataset(spark, d):
+    return datasets.connection_dataset(_archive(spark, d), _classes(spark, d), fresh_path(spark, "connections.csv")).rows
+
+
+def split_captures(spark, d):
+    return write_connection_captures(_trunk(spark, d), fresh_path(spark, "split-captures"))
+
+
 def packet_dataset_csv(spark, d):
     return datasets.packet_dataset_csv(_files(spark, d), _classes(spark, d), fresh_path(spark, "packets.csv")).rows
 

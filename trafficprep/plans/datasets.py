@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficprep.operators import reports
-from trafficprep.operators.flows import flow_features, labelled_totals
+from trafficprep.operators.connections import connection_features
+from trafficprep.operators.flows import FLOW_RECORD, MIN_PACKETS, flow_features, labelled_totals
+from trafficprep.operators.labels import require_label
+from trafficprep.operators.metadata import label_captures
 from trafficprep.operators.sharding import NUM_SHARDS, shard_of
 from trafficprep.operators.vectors import csv_lines, packet_vectors
 from trafficprep.plans.staging import StagedCaptures, stage_captures
@@ -31,8 +34,6 @@ from trafficprep.sinks.csv import (
 )
 from trafficprep.sinks.matrix import write_matrix_shards
 
-FLOW_VALUE_COLUMNS = ["sizes", "directions", "gaps", "tls", "https", "http2", "label", "num_packets", "num_bytes"]
-
 
 @dataclass
 class JobResult:
@@ -59,7 +60,24 @@ def flow_dataset(files: DataFrame, classes: DataFrame, target: str, staged: Stag
     """Capture directory to the labelled 96-column flow table, written as one CSV file."""
     staged = staged or stage_captures(files)
     flows = validated_flows(flow_features(staged.packets, classes))
-    write_flow_csv(flows.select(*FLOW_VALUE_COLUMNS), target, single_file=True)
+    write_flow_csv(flows.select(*FLOW_RECORD), target, single_file=True)
+    rows = read_flow_csv(staged.packets.sparkSession, target, with_path=False)
+    return JobResult(rows, staged.quarantine, target)
+
+
+def connection_dataset(
+    files: DataFrame, classes: DataFrame, target: str, min_packets: int = MIN_PACKETS, staged: StagedCaptures | None = None
+) -> JobResult:
+    """Archive of captures to the 96-column flow table with one row per connection, as one CSV file.
+
+    Reads classic and pcapng captures.  Labels come from paths or from metadata files beside the
+    captures; a kept connection without a label fails the job, as does a field without a value.
+    """
+    staged = staged or stage_captures(files, next_generation=True)
+    labels = stage(label_captures(files, classes).select("path", "label"), "capture-labels")
+    flows = connection_features(staged.packets, min_packets=min_packets).join(labels, "path", "left")
+    flows = validated_flows(require_label(flows, F.col("num_packets") >= min_packets))
+    write_flow_csv(flows.select(*FLOW_RECORD), target, single_file=True)
     rows = read_flow_csv(staged.packets.sparkSession, target, with_path=False)
     return JobResult(rows, staged.quarantine, target)
 

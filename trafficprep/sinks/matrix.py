@@ -16,12 +16,13 @@ into place, so readers never see a partial file.
 from __future__ import annotations
 
 import struct
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trafficprep.files import NewFile, drop_unfinished, filesystem, new_folder, resolved
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("shard", T.IntegerType()),
@@ -33,7 +34,6 @@ MANIFEST_SCHEMA = T.StructType(
 # Largest matrix of one variable, leaving room for the elements that describe it.
 MAX_MATRIX_BYTES = (1 << 32) - 1024
 _COLUMNS_AT_ONCE = 64
-_TMP_MARK = ".tmp-"
 
 # MAT-file Level 5 data type and array class codes used here.
 MI_INT8, MI_UINT8, MI_INT32, MI_UINT32, MI_MATRIX = 1, 2, 5, 6, 14
@@ -64,20 +64,12 @@ def mat_file_bytes_header(name: str, rows: int, cols: int) -> bytes:
     return header + struct.pack("<II", MI_MATRIX, body_len) + flags + dims + name_el + real_tag
 
 
-def _filesystem(directory: str):
-    import pyarrow.fs as pafs
-
-    if "://" in directory:
-        return pafs.FileSystem.from_uri(directory)
-    return pafs.LocalFileSystem(), directory
-
-
 def _writer(directory: str, width: int):
     def write(batches):
         import numpy as np
         import pyarrow as pa
 
-        fs, base = _filesystem(directory)
+        fs, base = filesystem(directory)
         written = {"shard": [], "file": [], "num_rows": []}
         current, blocks = None, []
 
@@ -86,15 +78,13 @@ def _writer(directory: str, width: int):
             if current is None or not blocks:
                 return
             rows = sum(len(b) for b in blocks)
-            final = f"{base}/{shard_file_name(current)}"
-            tmp = f"{final}{_TMP_MARK}{uuid.uuid4().hex}"
-            with fs.open_output_stream(tmp) as out:
-                out.write(mat_file_bytes_header("packets", rows, width + 1))
-                for left in range(0, width + 1, _COLUMNS_AT_ONCE):
-                    columns = [b[:, left : left + _COLUMNS_AT_ONCE].T for b in blocks]
-                    out.write(np.concatenate(columns, axis=1).tobytes())
-                out.write(bytes(_pad8(rows * (width + 1))))
-            fs.move(tmp, final)
+            out = NewFile(fs, base, shard_file_name(current))
+            out.write(mat_file_bytes_header("packets", rows, width + 1))
+            for left in range(0, width + 1, _COLUMNS_AT_ONCE):
+                columns = [b[:, left : left + _COLUMNS_AT_ONCE].T for b in blocks]
+                out.write(np.concatenate(columns, axis=1).tobytes())
+            out.write(bytes(_pad8(rows * (width + 1))))
+            out.finish()
             written["shard"].append(int(current))
             written["file"].append(shard_file_name(current))
             written["num_rows"].append(rows)
@@ -159,36 +149,20 @@ def write_matrix_shards(
     (shard, file, num_rows) is saved as Parquet in ``<directory>/_manifest`` and returned
     from there.
     """
-    import pyarrow.fs as pafs
-
     spark = sharded.sparkSession
-    fs, base = _filesystem(directory)
-    if fs.get_file_info(base).type != pafs.FileType.NotFound:
-        raise FileExistsError(f"target {directory} already exists")
     _check_shard_sizes(sharded, width, max_matrix_bytes)
-    fs.create_dir(base, recursive=True)
+    target = resolved(spark, directory)
+    new_folder(target)
     ordered = sharded.repartition("shard").sortWithinPartitions("shard", "path", "pkt_idx")
     manifest = ordered.select("shard", "label", "vector").mapInArrow(
-        _writer(directory, width), MANIFEST_SCHEMA
+        _writer(target, width), MANIFEST_SCHEMA
     )
     manifest_path = f"{directory.rstrip('/')}/_manifest"
     manifest.write.parquet(manifest_path)
-    _remove_own_temporaries(fs, base)
+    drop_unfinished(target)
     return spark.read.parquet(manifest_path)
 
 
-def _remove_own_temporaries(fs, base: str) -> None:
-    """Delete temporary files a killed task attempt of this write may have left behind.
-
-    The target folder was created by this write, so every temporary in it is its own.
-    """
-    import pyarrow.fs as pafs
-
-    for info in fs.get_file_info(pafs.FileSelector(base)):
-        if _TMP_MARK in info.base_name and info.base_name.startswith("part_"):
-            fs.delete_file(info.path)
-
-
 def read_mat_uint8(data: bytes) -> tuple[str, "object"]:
     """(name, matrix) of the first uint8 variable of a MAT-file Level 5 file (uncompressed)."""
     import numpy as np

@@ -26,6 +26,7 @@ import zlib
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from trafficprep.files import filesystem
 from trafficprep.sources.captures import EXCLUDED_EXTENSIONS, int32
 
 PACKETS_DDL = "path string, pkt_idx bigint, ts_us bigint, link_type int, wire_len int, frame binary"
@@ -39,14 +40,6 @@ _DEFAULT_PARTITION_BYTES = 128 << 20
 BROKEN_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
 
 
-def _filesystem(path: str):
-    import pyarrow.fs as pafs
-
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
-
-
 def _taken(name: str) -> bool:
     base = name.rsplit("/", 1)[-1]
     if "." not in base:
@@ -129,7 +122,7 @@ class PcapReader(DataSourceReader):
     def partitions(self):
         import pyarrow.fs as pafs
 
-        fs, base = _filesystem(self.path)
+        fs, base = filesystem(self.path)
         infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
         files = [(i.path, i.size or 0) for i in infos if i.type == pafs.FileType.File and _taken(i.path)]
         files.sort(key=lambda f: -f[1])
@@ -145,7 +138,7 @@ class PcapReader(DataSourceReader):
         return [FilesPartition(g) for g in groups] or [FilesPartition([])]
 
     def read(self, partition):
-        fs, _base = _filesystem(self.path)
+        fs, _base = filesystem(self.path)
         for path in partition.files:
             reason, opened = _open(fs, path)
             if reason is not None:
