@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficprep.llm.bytetext import BYTE_CODES, mix, prefix_hash, ranges, span_hash, text_blocks
-from trafficprep.llm.tiles import tile_bounds, whole_tiles
+from trafficprep.llm.tiles import join_counted, tile_bounds, whole_tiles
 from trafficprep.session import stage
 
 #: Bytes of an anchor.
@@ -256,15 +256,15 @@ def _settle(blocks: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
     A block whose core is unique is dropped. Of blocks with equal bytes, one stands for all; it
     is left to compare if others have its core but not its bytes (``kinds`` of them in all).
     """
-    shared = stage(blocks.groupBy("core").agg(F.count("*").alias("rows")).where("rows > 1").select("core"), "shared-cores")
-    blocks = stage(blocks.join(shared, "core"), "shared-blocks")
+    shared = stage(blocks.groupBy("core").agg(F.count("*").alias("rows")).where("rows > 1"), "shared-cores")
+    blocks = stage(join_counted(blocks, shared, ["core"]), "shared-blocks")
     payload = [c for c in blocks.columns if c not in ("id", "start", "core", "whole")]
     kinds = stage(
         blocks.groupBy("core", "whole").agg(F.count("*").alias("rows"), F.min(F.struct("id", "start", *payload)).alias("first")),
         "block-kinds",
     )
-    again = stage(kinds.where("rows > 1").select("core", "whole", "first.id", "first.start").toDF("core", "whole", "id1", "start1"), "copied-blocks")
-    copies = blocks.join(again, ["core", "whole"])
+    again = kinds.where("rows > 1").select("core", "whole", "rows", F.col("first.id").alias("id1"), F.col("first.start").alias("start1"))
+    copies = join_counted(blocks, stage(again, "copied-blocks"), ["core", "whole"])
     if keep_first:
         copies = copies.where((F.col("id") != F.col("id1")) | (F.col("start") != F.col("start1")))
     several = stage(kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed-cores")

@@ -21,6 +21,24 @@ def grouped(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(stage(sizes, "group-sizes"), key)
 
 
+#: A key with more than one in so many rows is a common one, so there are fewer than that.
+MOST_COMMON_KEYS = 5_000
+
+
+def join_counted(rows: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
+    """Join ``rows`` with a written table of keys that counts the rows of each in ``rows``.
+
+    The few common keys are sent to the rows, which stay where they are; only the others are
+    shuffled.  So no task gets more than its share, even if one key holds most rows.  The
+    result has the columns of both tables but the count.
+    """
+    total = keys.agg(F.sum("rows")).first()[0] or 0
+    common = F.col("rows") > total / MOST_COMMON_KEYS
+    sent = F.broadcast(keys.where(common).drop("rows"))
+    others = rows.join(sent.select(*key), key, "left_anti").join(keys.where(~common).drop("rows"), key)
+    return rows.join(sent, key).unionByName(others)
+
+
 def deal_tiles(rows: DataFrame, key: list[str], id_col: str, tile_rows: int) -> DataFrame:
     """Bring every two rows of a group together in some task, whatever the group's size.
 
