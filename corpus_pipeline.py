@@ -2,13 +2,13 @@
 
 Every stage takes (spark, docs, sf_dir) and returns a table that is written before the next
 stage reads it, so that a failure costs one stage at most. All stages but the last return
-documents with the columns they came with. Rows that share an id are one document: they stay
-or go together. Rows with a null id stay unless their lines are dropped.
+documents with the columns they came with. Each text is judged by itself, also if its id is null
+or belongs to other texts too. Rows with the same id and text are copies of one document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficprep.llm.decontamination import find_benchmark_passages
@@ -22,40 +22,54 @@ from trafficprep.session import stage
 LEAST_QUALITY = 0.3
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ids aren't listed. The list is written first: while it is small,
+def _document() -> Column:
+    """What tells documents apart: id and text. Rows equal in both are copies of one document."""
+    return F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("body"))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """The texts under ids that are never null and never shared by different texts."""
+    return docs.select(_document().alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents that aren't listed. The list is written first: while it is small,
     Spark then sends it to the documents instead of shuffling their texts."""
-    ids = stage(ids.select("id"), "left-out-ids")
-    return docs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    found = stage(found.select("id"), "left-out-documents")
+    return docs.join(found, _document() == found["id"], "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
-    scores = score_quality(docs, quality_labels(spark, sf_dir))
-    return _without(docs, scores.groupBy("id").agg(F.max("score").alias("score")).where(F.col("score") < LEAST_QUALITY))
+    names = docs.select("doc_id", _document().alias("document"))
+    known = names.join(quality_labels(spark, sf_dir), "doc_id").select(F.col("document").alias("doc_id"), "quality")
+    return _without(docs, score_quality(_texts(docs), known).where(F.col("score") < LEAST_QUALITY))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop long lines that five or more documents hold, except in the last one that has them."""
-    kept = drop_repeated_lines(docs, min_chars=40, min_docs=5)
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("others"))
+    kept = drop_repeated_lines(packed, min_chars=40, min_docs=5)
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in others:
+        new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[new.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    groups = stage(near_duplicates(docs, shingle_words=5, percent=80), "near-copies")
-    repeated = stage(groups.where("id is not null").groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    groups = stage(near_duplicates(_texts(docs), shingle_words=5, percent=80), "near-copies")
+    repeated = stage(groups.groupBy("id").count().where("count > 1").select("id"), "repeated-documents")
     single = _without(docs, groups.where("id <> component_id").select("id").unionByName(repeated))
-    kept = stage(repeated.join(groups.where("id = component_id"), "id", "left_semi"), "kept-repeated-ids")
-    again = docs.join(kept.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(again.select(docs.columns))
+    kept = stage(repeated.join(groups.where("id = component_id"), "id", "left_semi"), "kept-documents")
+    again = docs.join(kept, _document() == kept["id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(again)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold ten consecutive words of a benchmark item."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10, short_items=False)
+    found = find_benchmark_passages(_texts(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10, short_items=False)
     return _without(docs, found.where("n_hit > 0"))
 
 
