@@ -201,33 +201,48 @@ def tls_flags(frame: bytes, link_type: int):
     return bool(has_tls), h1, h2
 
 
-def byte_vector(frame: bytes, link_type: int, mask_ip=True, mask_port=True) -> bytes:
+def header_and_body(frame: bytes, link_type: int) -> tuple[bytes, bytes]:
     d = decode(frame, link_type)
-    l3, ihl = d["l3"], d["ihl"] or 0
-    header = bytearray(frame[l3 : l3 + ihl])
-    if mask_ip:
-        if d["ip_version"] == 4:
-            mask = bytes(8)
-            start = 12
-        else:
-            mask = bytes(15) + b"\x01" + bytes(15) + b"\x01"
-            start = 8
-        for i, b in enumerate(mask):
-            if start + i < len(header):
-                header[start + i] = b
-    body = bytearray(frame[l3 + ihl :])
-    proto, l4 = d["l4_proto"], d["l4"]
-    if proto in (6, 17) and l4 is not None:
-        t = l4 - (l3 + ihl)
-        if mask_port:
-            for i in range(4):
-                if t + i < len(body):
-                    body[t + i] = 0
-        if proto == 17:
-            udp = body[t:]
-            if len(udp) >= 8:
-                body = udp[:8] + bytes(12) + udp[8:]
-            else:
-                body = udp
-    v = bytes(header) + bytes(body)
+    end = d["l3"] + (d["ihl"] or 0)
+    return frame[d["l3"] : end], frame[end:]
+
+
+def with_zeros(data: bytes, start: int, mask: bytes) -> bytes:
+    """``data`` with ``mask`` written from ``start`` on, as far as it reaches."""
+    return bytes(mask[i - start] if start <= i < start + len(mask) else b for i, b in enumerate(data))
+
+
+def masked_header(frame: bytes, link_type: int) -> bytes:
+    header, _ = header_and_body(frame, link_type)
+    if decode(frame, link_type)["ip_version"] == 4:
+        return with_zeros(header, 12, bytes(8))
+    return with_zeros(header, 8, bytes(15) + b"\x01" + bytes(15) + b"\x01")
+
+
+def transport_start(frame: bytes, link_type: int):
+    """Where the transport header begins in the body; None if the frame ends before that is known."""
+    d = decode(frame, link_type)
+    return None if d["l4"] is None else d["l4"] - d["l3"] - (d["ihl"] or 0)
+
+
+def masked_body(frame: bytes, link_type: int) -> bytes:
+    _, body = header_and_body(frame, link_type)
+    start = transport_start(frame, link_type)
+    tcp_udp = decode(frame, link_type)["l4_proto"] in (6, 17)
+    return with_zeros(body, start, bytes(4)) if tcp_udp and start is not None else body
+
+
+def udp_aligned(frame: bytes, link_type: int, body: bytes) -> bytes:
+    if decode(frame, link_type)["l4_proto"] != 17:
+        return body
+    start = transport_start(frame, link_type)
+    udp = b"" if start is None else body[start:]
+    return udp[:8] + bytes(12) + udp[8:] if len(udp) >= 8 else udp
+
+
+def byte_vector(frame: bytes, link_type: int, mask_ip=True, mask_port=True) -> bytes:
+    header, body = header_and_body(frame, link_type)
+    header = masked_header(frame, link_type) if mask_ip else header
+    body = masked_body(frame, link_type) if mask_port else body
+    v = header + udp_aligned(frame, link_type, body)
     return v[:1500] + bytes(max(0, 1500 - len(v)))

@@ -15,7 +15,7 @@ from trafficprep.operators.vectors import packet_vectors
 from trafficprep.session import fresh_path
 from trafficprep.sinks import csv as csvsink
 from trafficprep.sinks.matrix import read_mat_uint8, write_matrix_shards
-from trafficprep.sources import tables
+from trafficprep.sources import flowcsv, tables
 from trafficprep.sources.flowcsv import FLOW_CSV_COLUMNS
 
 INT = re.compile(r"^[+-]?[0-9]+$")
@@ -96,7 +96,7 @@ def test_csv_scan_tls_stats_and_validation(spark, scale):
 
 def test_flow_csv_round_trip_and_existing_target(spark, sf001):
     flows = jobs.flow_features(spark, sf001)
-    odd_path = flows.orderBy("path").limit(1).selectExpr("' /odd, path \"q\" .pcap ' as path", "sizes", "directions", "gaps", "tls", "https", "http2", "label", "num_packets", "num_bytes")
+    odd_path = flows.orderBy("path").limit(1).selectExpr("' /odd, path\\n \"q\"\\r\\n.pcap ' as path", "sizes", "directions", "gaps", "tls", "https", "http2", "label", "num_packets", "num_bytes")
     data = flows.unionByName(odd_path)
     target = fresh_path(spark, "flows-csv-test")
     csvsink.write_flow_csv(data, target)
@@ -189,3 +189,26 @@ def test_matrix_writer_refuses_an_existing_target(spark, sf001):
     vectors = jobs.packet_vectors(spark, sf001).limit(3).withColumn("shard", sharding.shard_of(4))
     with pytest.raises(FileExistsError):
         write_matrix_shards(vectors, target)
+
+
+def test_fields_and_headers_taken_exactly(spark):
+    """A header in another order, line breaks inside fields, and a column that the header lacks."""
+    names = FLOW_CSV_COLUMNS[::-1]
+    good = {c: "1" for c in names}
+
+    def line(**changed):
+        return ",".join({**good, **changed}[c] for c in names)
+
+    rows = [
+        ("a", 1, ",".join(names) + "\r"),
+        ("a", 2, line(tls="x", d_00001="")),
+        ("a", 3, line(label="5\r") + "\r"),
+        ("a", 4, line(d_00001="2\n") + "\r"),
+        ("b", 1, ",".join(names[1:])),
+        ("b", 2, line()[2:]),
+    ]
+    lines = spark.createDataFrame(rows, "file string, line_no long, line string")
+    bad = {(r["file"], r["line_no"]): (r["column"], r["reason"]) for r in flowcsv.invalid_flow_lines(lines).collect()}
+    assert bad == {("a", 2): ("tls", "not_numeric"), ("a", 3): ("label", "not_numeric"), ("a", 4): ("d_00001", "not_numeric"), ("b", 2): ("tls", "null")}
+    typed = {(r["file"], r["line_no"]): r for r in flowcsv.parse_flow_lines(lines).collect()}
+    assert typed["a", 3]["label"] is None and typed["a", 4]["directions"][0] is None and typed["b", 2]["label"] == 1

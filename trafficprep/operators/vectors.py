@@ -53,22 +53,24 @@ def _transport_in_body() -> Column:
 
 
 def _is_tcp_udp() -> Column:
-    return F.col("l4_proto").isin(TCP, UDP) & F.col("l4_offset").isNotNull()
+    return F.col("l4_proto").isin(TCP, UDP)
 
 
 def masked_body(body: Column) -> Column:
-    return F.when(_is_tcp_udp(), overwrite(body, _transport_in_body(), bytes(4))).otherwise(body)
+    """``body`` with both ports zero; a frame that ends before the ports stays as it is."""
+    has_ports = _is_tcp_udp() & F.col("l4_offset").isNotNull()
+    return F.when(has_ports, overwrite(body, _transport_in_body(), bytes(4))).otherwise(body)
 
 
 def udp_aligned(body: Column) -> Column:
     """UDP: its 8-byte header, 12 zero bytes, its payload; others: ``body`` unchanged.
 
-    A UDP header cut short by the capture is copied as it is, without the zeros.
+    A UDP header cut short by the capture is copied as it is, without the zeros; if the frame
+    ends before it, nothing is left.
     """
-    udp = bytes_from(body, _transport_in_body())
+    udp = F.coalesce(bytes_from(body, _transport_in_body()), F.lit(b""))
     padded = F.concat(F.substring(udp, 1, 8), F.lit(bytes(12)), bytes_from(udp, F.lit(8)))
-    is_udp = (F.col("l4_proto") == UDP) & F.col("l4_offset").isNotNull()
-    return F.when(is_udp, F.when(F.length(udp) >= 8, padded).otherwise(udp)).otherwise(body)
+    return F.when(F.col("l4_proto") == UDP, F.when(F.length(udp) >= 8, padded).otherwise(udp)).otherwise(body)
 
 
 def with_vector(df: DataFrame, mask_ip: bool = True, mask_port: bool = True, length: int = VECTOR_LEN) -> DataFrame:
@@ -84,10 +86,14 @@ def with_vector(df: DataFrame, mask_ip: bool = True, mask_port: bool = True, len
 _SLIM = ["path", "pkt_idx", "link_type", "frame", "ip_version", "l3_offset", "ip_header_len", "l4_proto", "l4_offset"]
 
 
-def _slim(packets: DataFrame, keep) -> DataFrame:
-    """Distinct packets passing ``keep``, with the columns vectors are built from."""
-    view = decoded(packets, *_SLIM, *FILTER_FIELDS)
-    return dedup(view.where(keep).select(*_SLIM))
+def _passing(packets: DataFrame, keep: Column) -> DataFrame:
+    """Packets passing ``keep``, repeated ones included, with the columns vectors are built from."""
+    return decoded(packets, *_SLIM, *FILTER_FIELDS).where(keep).select(*_SLIM)
+
+
+def _slim(packets: DataFrame, keep: Column) -> DataFrame:
+    """The same, each packet once; whole frames are shuffled for it."""
+    return dedup(_passing(packets, keep))
 
 
 def strip_link_layer(packets: DataFrame) -> DataFrame:
@@ -96,8 +102,9 @@ def strip_link_layer(packets: DataFrame) -> DataFrame:
 
 
 def mask_ip(packets: DataFrame) -> DataFrame:
-    parts = with_ip_parts(_slim(packets, is_ip()))
-    return parts.select("path", "pkt_idx", masked_header(F.col("header"), F.col("ip_version")).alias("header"))
+    parts = with_ip_parts(_passing(packets, is_ip()))
+    header = masked_header(F.col("header"), F.col("ip_version"))
+    return dedup(parts.select("path", "pkt_idx", header.alias("header")))
 
 
 def mask_ports(packets: DataFrame) -> DataFrame:
@@ -154,11 +161,9 @@ def validate_vectors(packets: DataFrame, classes: DataFrame | None = None) -> Da
     number of relevant packets; ``classes`` is accepted for symmetry with the dataset
     jobs and not needed.
     """
-    v = with_vector(relevant_slim(packets))
     bad = (F.length("vector") != VECTOR_LEN) | ~F.coalesce(is_ip(), F.lit(False))
-    return v.agg(
-        F.count("*").alias("checked"), F.count(F.when(bad, 1)).cast("bigint").alias("failed")
-    )
+    checked = dedup(with_vector(_passing(packets, relevant())).select("path", "pkt_idx", bad.alias("bad")))
+    return checked.agg(F.count("*").alias("checked"), F.count(F.when(F.col("bad"), 1)).alias("failed"))
 
 
 def byte_column_names(length: int = VECTOR_LEN) -> list[str]:
@@ -280,8 +285,9 @@ parts AS (
 ),
 aligned AS (
     SELECT path, pkt_idx, mh,
-        CASE WHEN l4_proto = 17 AND l4 IS NOT NULL THEN
-            (CASE WHEN length(substr(mb, {t} + 1)) >= 16
+        CASE WHEN l4_proto = 17 THEN
+            (CASE WHEN l4 IS NULL THEN ''
+                  WHEN length(substr(mb, {t} + 1)) >= 16
                   THEN left(substr(mb, {t} + 1), 16) || repeat('0', 24) || substr(mb, {t} + 17)
                   ELSE substr(mb, {t} + 1) END)
         ELSE mb END AS ab

@@ -57,8 +57,11 @@ def write_flow_csv(flows: DataFrame, target: str, single_file: bool = False) ->
 
 
 def read_flow_csv(spark: SparkSession, source: str, with_path: bool = True, n: int = SEQ_LEN) -> DataFrame:
-    """Flow records read back from a CSV folder with declared types, arrays rebuilt."""
-    df = spark.read.options(header="true").schema(flow_csv_schema(with_path)).csv(source)
+    """Flow records read back from a CSV folder with declared types, arrays rebuilt.
+
+    Paths may hold line breaks, so files with paths are read whole, one task each.
+    """
+    df = spark.read.options(header="true", multiLine=with_path).schema(flow_csv_schema(with_path)).csv(source)
 
     def arr(prefix: str):
         return F.array(*[F.col(f"{prefix}_{i:05d}") for i in range(1, n + 1)])

@@ -25,10 +25,11 @@ def flow_csv_columns(n: int = SEQ_LEN) -> list[str]:
 
 FLOW_CSV_COLUMNS = flow_csv_columns()
 
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN = r"^(?i)[+-]?nan$"
-_INF = r"^(?i)[+-]?inf(inity)?$"
+# Whole fields only: ``$`` would also match before a line break at the end.
+_INT = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NAN = r"\A(?i)[+-]?nan\z"
+_INF = r"\A(?i)[+-]?inf(inity)?\z"
 
 
 def int_field(text: Column, kind: str = "int") -> Column:
@@ -56,14 +57,15 @@ def field_reason(text: Column) -> Column:
 
 
 def split_lines(lines: DataFrame, columns: list[str] = FLOW_CSV_COLUMNS) -> DataFrame:
-    """(file, line_no, texts) for every non-blank data line.
+    """(file, line_no, positions, texts) for every non-blank data line.
 
     ``texts`` holds the field under each of ``columns``, in that order (NULL where the
-    header lacks the column or the line is cut short).  A trailing carriage return is
+    header lacks the column or the line is cut short), and ``positions`` the column's place
+    in the header, from 1 (0 where it is missing).  A trailing carriage return is
     not part of a line.  Header positions are looked up once per file, on its header
     row, and reach the data lines through the join on ``file``.
     """
-    clean = lines.select("file", "line_no", F.regexp_replace("line", "\r$", "").alias("text"))
+    clean = lines.select("file", "line_no", F.regexp_replace("line", r"\r\z", "").alias("text"))
     header = F.split("text", ",", -1)
     positions = F.array(*[F.array_position(header, F.lit(c)).cast("int") for c in columns])
     headers = (
@@ -74,11 +76,9 @@ def split_lines(lines: DataFrame, columns: list[str] = FLOW_CSV_COLUMNS) -> Data
     data = clean.where((F.col("line_no") > 1) & (F.trim("text") != ""))
     data = data.select("file", "line_no", F.split("text", ",", -1).alias("fields"))
     joined = data.join(headers, "file", "left")
-    missing = F.array_repeat(F.lit(0), len(columns))
-    texts = F.transform(
-        F.coalesce(F.col("positions"), missing), lambda i: F.get(F.col("fields"), i - 1)
-    )
-    return joined.select("file", "line_no", texts.alias("texts"))
+    places = F.coalesce(F.col("positions"), F.array_repeat(F.lit(0), len(columns)))
+    texts = F.transform(places, lambda i: F.get(F.col("fields"), i - 1))
+    return joined.select("file", "line_no", places.alias("positions"), texts.alias("texts"))
 
 
 def _slice(prefix: str, n: int, columns: list[str] = FLOW_CSV_COLUMNS) -> Column:
@@ -109,18 +109,19 @@ def parse_flow_lines(lines: DataFrame, n: int = SEQ_LEN) -> DataFrame:
 
 
 def invalid_flow_lines(lines: DataFrame) -> DataFrame:
-    """(file, line_no, column, reason) for each line with a failing field, first one in header order."""
-    split = split_lines(lines)
-    reasons = F.transform("texts", lambda x: field_reason(x))
-    first = F.array_position(F.transform(reasons, lambda r: r.isNotNull()), F.lit(True)).cast("int")
+    """(file, line_no, column, reason) for each line with a failing field, first one in header order.
+
+    Columns that the header lacks fail too, after all that it has.
+    """
     names = F.array(*[F.lit(c) for c in FLOW_CSV_COLUMNS])
-    out = split.select("file", "line_no", reasons.alias("reasons"), first.alias("at")).where(F.col("at") > 0)
-    return out.select(
-        "file",
-        "line_no",
-        F.element_at(names, F.col("at")).alias("column"),
-        F.element_at(F.col("reasons"), F.col("at")).alias("reason"),
-    )
+
+    def check(text: Column, i: Column) -> Column:
+        place = F.get("positions", i)
+        return F.struct((place == 0).alias("missing"), place.alias("place"), i.alias("i"), field_reason(text).alias("reason"))
+
+    failing = F.filter(F.transform("texts", check), lambda c: c["reason"].isNotNull())
+    first = split_lines(lines).select("file", "line_no", F.array_min(failing).alias("first")).where("first is not null")
+    return first.select("file", "line_no", F.get(names, F.col("first.i")).alias("column"), F.col("first.reason").alias("reason"))
 
 
 def flag_counts(lines: DataFrame) -> DataFrame:
