@@ -1,7 +1,8 @@
 """Traffic classifiers trained with Spark MLlib on the flow and packet datasets.
 
 Both models train on a deterministic split of the whole dataset (by a hash of the
-row's key, so reruns use the same split) and predict a class for every row.  The
+capture's path, so reruns use the same split and no flow is in both parts) and predict a
+class for every row.  The
 result carries ``split`` ('train' or 'test') so held-out accuracy can be measured.
 """
 
@@ -81,7 +82,7 @@ def predict_packets(vectors: DataFrame, max_iter: int = 30) -> DataFrame:
     """
     to_doubles = _vector_doubles(VECTOR_LEN)
     data = vectors.withColumn("features", array_to_vector(to_doubles("vector"))).withColumn(
-        "split", _split("path", "pkt_idx")
+        "split", _split("path")
     )
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter, regParam=1e-3, family="multinomial")
     model = lr.fit(data.where(F.col("split") == "train"))
