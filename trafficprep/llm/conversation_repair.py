@@ -276,7 +276,9 @@ def repair_conversations(turns: DataFrame, id_col: str = "conv_id") -> RepairedC
         F.array_join("turns.fault", "").alias("faults"),
     )
     schema = _REPAIR.format(id=ordered.schema["id"].dataType.simpleString())
-    found = stage(runs.repartition("id").sortWithinPartitions("id", "run").mapInArrow(_repair, schema), "repairs")
+    # The letters are few bytes but much work, so Spark mustn't merge these partitions by size.
+    spread = runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    found = stage(spread.sortWithinPartitions("id", "run").mapInArrow(_repair, schema), "repairs")
 
     span = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
     gaps = ordered.groupBy("id").agg(F.coalesce(span, F.lit(0)).cast("long").alias("gaps"))
