@@ -7,6 +7,8 @@ Each function takes a session and the folder holding the tables that
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,11 @@ from trafficprep.operators import reports as rep
 from trafficprep.operators import sharding as shd
 from trafficprep.operators import tls
 from trafficprep.operators import vectors as vec
+from trafficprep.operators import byte_leaks, stream_loss
+from trafficprep.operators.anonymise import anonymised_packets as anonymise
 from trafficprep.operators.metadata import label_captures
 from trafficprep.plans import datasets
+from trafficprep.plans.exports import merge_flow_exports
 from trafficprep.plans.ingest import ingest_captures
 from trafficprep.session import fresh_path, stage
 from trafficprep.sinks import csv as csvsink
@@ -98,6 +103,11 @@ def enrich_packets(spark, d):
     return enr.enrich_packets(_packets(spark, d))
 
 
+def anonymised_packets(spark, d, secret: bytes | None = None):
+    """Without a ``secret``, the pseudonyms follow one that is made up for this call and then lost."""
+    return anonymise(_trunk(spark, d), secret or secrets.token_bytes(32))
+
+
 # --- labels ---------------------------------------------------------------------
 
 
@@ -197,6 +207,10 @@ def flow_split_by_five_tuple(spark, d):
     return conn.connection_features(_packets(spark, d))
 
 
+def tcp_stream_loss(spark, d):
+    return stream_loss.tcp_stream_loss(_trunk(spark, d))
+
+
 def flow_wide_row(spark, d):
     return csvsink.flow_wide_row(flow_features(spark, d), keep=("path",))
 
@@ -271,6 +285,10 @@ def validate_vectors(spark, d):
     return vec.validate_vectors(_packets(spark, d), _classes(spark, d))
 
 
+def packet_byte_leaks(spark, d):
+    return byte_leaks.packet_byte_leaks(packet_vectors(spark, d))
+
+
 def packet_wide_row(spark, d):
     return vec.spread_vectors(packet_vectors(spark, d))
 
@@ -299,6 +317,10 @@ def tls_stats_report(spark, d):
     return flowcsv.flag_counts(_lines(spark, d))
 
 
+def flow_exports_merge(spark, d):
+    return merge_flow_exports(_lines(spark, d), _classes(spark, d), fresh_path(spark, "merged-flows")).rows
+
+
 def csv_sink(spark, d):
     target = fresh_path(spark, "flows-csv")
     csvsink.write_flow_csv(flow_features(spark, d), target)
@@ -354,6 +376,11 @@ def connection_dataset(spark, d):
     return datasets.connection_dataset(_archive(spark, d), _classes(spark, d), fresh_path(spark, "connections.csv")).rows
 
 
+def connection_bytes_dataset(spark, d):
+    target = fresh_path(spark, "connection-shards")
+    return datasets.connection_bytes_dataset(_archive(spark, d), _classes(spark, d), target).rows
+
+
 def split_captures(spark, d):
     return write_connection_captures(_trunk(spark, d), fresh_path(spark, "split-captures"))
 

@@ -34,7 +34,7 @@ TCP, UDP = 6, 17
 KEY = ["path", "pkt_idx"]
 
 
-def _vlan_tags(frame: Column) -> Column:
+def vlan_tags(frame: Column) -> Column:
     """Number of stacked 802.1Q tags; the pattern is only matched on tagged frames."""
     run = F.regexp_extract(F.hex(bytes_from(frame, F.lit(12))), r"^((?:8100[0-9A-F]{4})*+)", 1)
     tagged = u16(frame, 12) == 0x8100
@@ -63,7 +63,7 @@ def _link_columns():
         .when(link == RAW_IP, F.lit(0))
     )
     return (
-        {"_tags": F.when(link == ETHERNET, _vlan_tags(frame))},
+        {"_tags": F.when(link == ETHERNET, vlan_tags(frame))},
         {"frame_len": F.length(frame).cast("int"), "ip_version": ip_version.cast("int")},
         {"l3_offset": F.when(F.col("ip_version").isNotNull(), l3_offset).cast("int")},
     )

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficprep.operators import reports
-from trafficprep.operators.connections import connection_features
+from trafficprep.operators.connection_bytes import IMAGE_BYTES, connection_bytes
+from trafficprep.operators.connections import CONNECTION_KEY, connection_features, in_connections, named_by_first_packet
 from trafficprep.operators.flows import FLOW_RECORD, MIN_PACKETS, flow_features, labelled_totals
 from trafficprep.operators.labels import require_label
 from trafficprep.operators.metadata import label_captures
@@ -82,6 +83,39 @@ def connection_dataset(
     return JobResult(rows, staged.quarantine, target)
 
 
+def connection_bytes_dataset(
+    files: DataFrame,
+    classes: DataFrame,
+    target: str,
+    size: int = IMAGE_BYTES,
+    min_packets: int = MIN_PACKETS,
+    num_shards: int = NUM_SHARDS,
+    seed: int = 0,
+    staged: StagedCaptures | None = None,
+) -> JobResult:
+    """Archive of captures to the first ``size`` payload bytes of each connection, as MAT files.
+
+    Captures, connections and labels are those of :func:`connection_dataset`; of its connections, those
+    over TCP or UDP with payload give a row, zero-padded to ``size`` bytes.
+    """
+    staged = staged or stage_captures(files, next_generation=True)
+    labels = stage(label_captures(files, classes).select("path", "label"), "capture-labels")
+    flows = in_connections(staged.packets, "src", "dst").groupBy(*CONNECTION_KEY).agg(
+        F.count("*").alias("num_packets"), F.min_by(F.struct("pkt_idx", "src", "dst"), "pkt_idx").alias("first")
+    )
+    large = F.col("num_packets") >= min_packets
+    # Written first, so that a kept connection without a label fails the job, with or without payload.
+    kept = stage(require_label(flows.where(large).join(labels, "path", "left"), large), "kept-connections")
+    rows = kept.join(connection_bytes(staged.packets, size), list(CONNECTION_KEY))
+    image = F.rpad("bytes", size, F.lit(b"\x00")).alias("bytes")
+    rows = stage(
+        rows.select(*named_by_first_packet(rows), "label", image, F.col("first.pkt_idx").alias("pkt_idx")), "connection-images"
+    )
+    sharded = rows.select(shard_of(num_shards, seed).alias("shard"), "path", "pkt_idx", "label", F.col("bytes").alias("vector"))
+    write_matrix_shards(sharded, target, width=size)
+    return JobResult(rows.drop("pkt_idx"), staged.quarantine, target)
+
+
 def packet_dataset_csv(files: DataFrame, classes: DataFrame, target: str, staged: StagedCaptures | None = None) -> JobResult:
     """Capture directory to masked 1,500-byte vectors and labels, written as one 1,501-column CSV."""
     staged = staged or stage_captures(files)

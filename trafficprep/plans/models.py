@@ -9,13 +9,16 @@ result carries ``split`` ('train' or 'test') so held-out accuracy can be measure
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trafficprep.operators.connections import CONNECTION_COLUMNS, connection_features
 from trafficprep.operators.flows import flow_features
+from trafficprep.operators.labels import with_label
 from trafficprep.operators.vectors import VECTOR_LEN, packet_vectors
+from trafficprep.session import stage
 from trafficprep.sources import tables
 
 TEST_FRACTION_PERCENT = 20
@@ -57,6 +60,22 @@ def predict_flows(flows: DataFrame) -> DataFrame:
     return scored.select("path", "label", F.col("prediction").cast("int").alias("prediction"), "split")
 
 
+def classify_connections(labelled: DataFrame, packets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The likely class of every connection of ``packets``, learnt from captures whose paths name theirs.
+
+    Returns the connection's columns, ``label`` and ``name`` of the class, and ``confidence``, the
+    share of the forest's votes for it.  Captures that name no class teach nothing.
+    """
+    known = with_label(connection_features(labelled), classes).where(F.col("label").isNotNull())
+    model, _ = train_flow_classifier(stage(known, "labelled-connections"))
+    votes = vector_to_array("probability")
+    scored = model.transform(flow_feature_vector(connection_features(packets))).select(
+        *CONNECTION_COLUMNS, F.col("prediction").cast("int").alias("label"), F.array_max(votes).alias("confidence")
+    )
+    names = classes.select(F.col("label_id").alias("label"), "name")
+    return scored.join(names, "label", "left").select(*CONNECTION_COLUMNS, "label", "name", "confidence")
+
+
 def _vector_doubles(vector_len: int):
     from pyspark.sql.functions import pandas_udf
 
@@ -100,3 +119,8 @@ def flow_class_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packet_class_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = packet_vectors(tables.packets(spark, tables_dir), tables.traffic_classes(spark, tables_dir))
     return predict_packets(vectors)
+
+
+def classify_shared_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    packets, shared = tables.packets(spark, tables_dir), tables.trunk_packets(spark, tables_dir)
+    return classify_connections(packets, shared, tables.traffic_classes(spark, tables_dir))

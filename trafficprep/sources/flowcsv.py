@@ -90,12 +90,9 @@ def _scalar(name: str, columns: list[str] = FLOW_CSV_COLUMNS) -> Column:
     return F.get(F.col("texts"), columns.index(name))
 
 
-def parse_flow_lines(lines: DataFrame, n: int = SEQ_LEN) -> DataFrame:
-    """Typed flow rows: file, line_no, sizes, directions, gaps and the six scalars."""
-    split = split_lines(lines)
-    return split.select(
-        "file",
-        "line_no",
+def typed_fields(n: int = SEQ_LEN) -> list[Column]:
+    """The typed columns of a flow, from the ``texts`` of :func:`split_lines`."""
+    return [
         F.transform(_slice("p", n), lambda x: int_field(x)).alias("sizes"),
         F.transform(_slice("d", n), lambda x: int_field(x)).alias("directions"),
         F.transform(_slice("t", n), lambda x: double_field(x)).alias("gaps"),
@@ -105,22 +102,31 @@ def parse_flow_lines(lines: DataFrame, n: int = SEQ_LEN) -> DataFrame:
         int_field(_scalar("label")).alias("label"),
         int_field(_scalar("num_packets"), "bigint").alias("num_packets"),
         int_field(_scalar("num_bytes"), "bigint").alias("num_bytes"),
-    )
+    ]
 
 
-def invalid_flow_lines(lines: DataFrame) -> DataFrame:
-    """(file, line_no, column, reason) for each line with a failing field, first one in header order.
+def parse_flow_lines(lines: DataFrame, n: int = SEQ_LEN) -> DataFrame:
+    """Typed flow rows: file, line_no, sizes, directions, gaps and the six scalars."""
+    return split_lines(lines).select("file", "line_no", *typed_fields(n))
+
+
+def first_failure() -> Column:
+    """The failing field that comes first in the header (its index ``i`` and ``reason``), or NULL.
 
     Columns that the header lacks fail too, after all that it has.
     """
-    names = F.array(*[F.lit(c) for c in FLOW_CSV_COLUMNS])
 
     def check(text: Column, i: Column) -> Column:
         place = F.get("positions", i)
         return F.struct((place == 0).alias("missing"), place.alias("place"), i.alias("i"), field_reason(text).alias("reason"))
 
-    failing = F.filter(F.transform("texts", check), lambda c: c["reason"].isNotNull())
-    first = split_lines(lines).select("file", "line_no", F.array_min(failing).alias("first")).where("first is not null")
+    return F.array_min(F.filter(F.transform("texts", check), lambda c: c["reason"].isNotNull()))
+
+
+def invalid_flow_lines(lines: DataFrame) -> DataFrame:
+    """(file, line_no, column, reason) for each line with a failing field, first one in header order."""
+    names = F.array(*[F.lit(c) for c in FLOW_CSV_COLUMNS])
+    first = split_lines(lines).select("file", "line_no", first_failure().alias("first")).where("first is not null")
     return first.select("file", "line_no", F.get(names, F.col("first.i")).alias("column"), F.col("first.reason").alias("reason"))
 
 
