@@ -11,6 +11,7 @@ import pytest
 from corpus_pipeline import drop_benchmark_leaks
 from trafficprep.llm.components import connected_components
 from trafficprep.llm.decontamination import find_benchmark_passages
+from trafficprep.llm.licence_texts import LICENCES, common_licences
 from trafficprep.llm.licences import match_licences
 from trafficprep.llm.line_dedup import drop_repeated_lines
 from trafficprep.llm.near_dedup import near_duplicates
@@ -298,3 +299,17 @@ def test_empty_tables(spark):
     assert not near_duplicates(docs).count()
     assert not find_benchmark_passages(docs, bench).count()
     assert not remove_repeated_strings(docs).count()
+
+
+def test_common_licences_are_found_with_and_without_title(spark):
+    """Licence files made up from the known terms: wrapped, titled and signed in several ways."""
+    files, want = [], []
+    for name, (titles, terms) in LICENCES.items():
+        for title in ["", *titles]:
+            for width in (50, 72, 79):
+                wrapped = "\n\n".join(textwrap.fill(part, width) for part in terms.split("\n\n"))
+                head = f"{title}\n\n" if title else ""
+                files += [f"{head}Copyright (c) 2024, Some Authors\n\n{wrapped}\n", f"{head}{wrapped}", f"{wrapped} Or not."]
+                want += [name, name, None]
+    found = {r.id: r.licence for r in match_licences(docs_table(spark, files), common_licences(spark)).collect()}
+    assert [found[i] for i in sorted(found)] == want
