@@ -1,4 +1,4 @@
-"""Traffic classifiers trained with Spark MLlib on the flow and packet datasets.
+"""Traffic classifiers trained on the flow and packet datasets.
 
 Both models train on a deterministic split of the whole dataset (by a hash of the
 capture's path, so reruns use the same split and no flow is in both parts) and predict a
@@ -8,16 +8,16 @@ result carries ``split`` ('train' or 'test') so held-out accuracy can be measure
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trafficprep.operators.connections import CONNECTION_COLUMNS, connection_features
 from trafficprep.operators.flows import flow_features
 from trafficprep.operators.labels import with_label
 from trafficprep.operators.vectors import VECTOR_LEN, packet_vectors
+from trafficprep.plans.byte_classifier import fit_byte_classifier, predict_labels
 from trafficprep.session import stage
 from trafficprep.sources import tables
 
@@ -76,39 +76,15 @@ def classify_connections(labelled: DataFrame, packets: DataFrame, classes: DataF
     return scored.join(names, "label", "left").select(*CONNECTION_COLUMNS, "label", "name", "confidence")
 
 
-def _vector_doubles(vector_len: int):
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf(T.ArrayType(T.DoubleType()))
-    def to_doubles(vectors):
-        import numpy as np
-        import pandas as pd
-
-        if len(vectors) == 0:
-            return pd.Series([], dtype=object)
-        matrix = np.frombuffer(b"".join(vectors), dtype=np.uint8).reshape(len(vectors), vector_len)
-        scaled = matrix.astype(np.float64) / 255.0
-        return pd.Series(list(scaled))
-
-    return to_doubles
-
-
 def predict_packets(vectors: DataFrame, max_iter: int = 30) -> DataFrame:
     """(path, pkt_idx, label, prediction, split) for every packet vector.
 
-    Bytes are scaled to 0..1 in an Arrow-batched pandas UDF and fed to a multinomial
-    logistic regression.
+    The vectors are written once, as bytes, and a multinomial logistic regression learns from
+    them.
     """
-    to_doubles = _vector_doubles(VECTOR_LEN)
-    data = vectors.withColumn("features", array_to_vector(to_doubles("vector"))).withColumn(
-        "split", _split("path")
-    )
-    lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter, regParam=1e-3, family="multinomial")
-    model = lr.fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
-    return scored.select(
-        "path", "pkt_idx", "label", F.col("prediction").cast("int").alias("prediction"), "split"
-    )
+    data = stage(vectors.withColumn("split", _split("path")), "packet-vectors")
+    model = fit_byte_classifier(data.where(F.col("split") == "train"), VECTOR_LEN, max_iter)
+    return predict_labels(data, model, VECTOR_LEN).select("path", "pkt_idx", "label", "prediction", "split")
 
 
 def flow_class_model(spark: SparkSession, tables_dir: str) -> DataFrame:
