@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import drop_benchmark_leaks
+from trafficprep.llm import toxicity
 from trafficprep.llm.components import connected_components
 from trafficprep.llm.decontamination import find_benchmark_passages
 from trafficprep.llm.licence_texts import LICENCES, common_licences
@@ -313,3 +314,11 @@ def test_common_licences_are_found_with_and_without_title(spark):
                 want += [name, name, None]
     found = {r.id: r.licence for r in match_licences(docs_table(spark, files), common_licences(spark)).collect()}
     assert [found[i] for i in sorted(found)] == want
+
+
+def test_dictionary_does_not_depend_on_the_order_of_texts(spark):
+    """The texts are made up for the test."""
+    rng = random.Random(8)
+    texts = spark.createDataFrame([(0, words(rng, 80, 300)) for _ in range(200)], "label int, text string")
+    up, down = (texts.coalesce(1).sortWithinPartitions("text", ascending=way) for way in (True, False))
+    assert toxicity._trained(up, 0, 150, 4096) == toxicity._trained(down, 0, 150, 4096)
